@@ -1,11 +1,15 @@
-"""Cutting lineage in iterative jobs.
-
-Iterative operators (Lloyd rounds, connected components) would otherwise
-grow a plan with one more level per round; after a lost executor Spark
-would then replay every round.  :func:`cut` writes a reliable checkpoint to
-the shared folder named by the session's ``spark.checkpoint.dir``.  Without
-that setting it persists to memory and disk instead: the plan still
-survives a lost executor (by recomputation), only more slowly.
+"""Materialising intermediate results of multi-pass jobs.
+
+Two tools, by how long the plan behind a frame can grow:
+
+* :func:`cut` for loops whose round count depends on the data (connected
+  components): it persists the frame, writes a reliable checkpoint to the
+  shared folder named by the session's ``spark.checkpoint.dir`` and returns
+  a frame whose plan starts from the checkpoint, so a lost executor replays
+  one round, not the whole loop.  Without that setting it falls back to
+  :func:`keep` (recomputation from lineage is slower but still correct).
+* :func:`keep` for a frame that later steps read several times within a
+  plan of fixed depth: persisted to memory and disk, computed once.
 """
 
 from __future__ import annotations
@@ -21,10 +25,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` and return a frame whose plan starts from it."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+def keep(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory and disk) and compute it once."""
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` and return a frame whose plan starts from it."""
+    if not checkpoint_dir(df.sparkSession):
+        return keep(df)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
