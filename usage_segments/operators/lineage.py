@@ -3,11 +3,12 @@
 Two tools, by how long the plan behind a frame can grow:
 
 * :func:`cut` for loops whose round count depends on the data (connected
-  components): it persists the frame, writes a reliable checkpoint to the
-  shared folder named by the session's ``spark.checkpoint.dir`` and returns
-  a frame whose plan starts from the checkpoint, so a lost executor replays
-  one round, not the whole loop.  Without that setting it falls back to
-  :func:`keep` (recomputation from lineage is slower but still correct).
+  components, radius levels): it persists the frame, writes a reliable
+  checkpoint to the shared folder named by the session's
+  ``spark.checkpoint.dir`` (or, when that is unset, a ``_checkpoints``
+  folder under the session's warehouse directory) and returns a frame
+  whose plan starts from the checkpoint, so a lost executor replays one
+  round, not the whole loop, and the plan stays small.
 * :func:`keep` for a frame that later steps read several times within a
   plan of fixed depth: persisted to memory and disk, computed once.
 """
@@ -18,10 +19,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
+def checkpoint_dir(spark: SparkSession) -> str:
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+    if not configured:
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -34,8 +39,7 @@ def keep(df: DataFrame) -> DataFrame:
 
 def cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` and return a frame whose plan starts from it."""
-    if not checkpoint_dir(df.sparkSession):
-        return keep(df)
+    checkpoint_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = cached.checkpoint(eager=True)
     cached.unpersist()

@@ -39,7 +39,10 @@ PRIMARY_TYPE_MIN_PCT = 20.0
 STRONG_MATCH_PCT = 30.0
 PACKAGE_HEADROOM = 1.2
 
-_ALL = Window.partitionBy()
+
+def _everything() -> Window:
+    """One window over all rows of a small per-cluster table."""
+    return Window.partitionBy()
 
 
 def label_column(cluster_type: str) -> str:
@@ -54,14 +57,14 @@ def label_column(cluster_type: str) -> str:
 def cluster_sizes_of(labelled: DataFrame) -> DataFrame:
     """Rows and share per label (column ``label``), noise (-1) shown apart."""
     g = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
-    n = F.sum("rows").over(_ALL)
-    noise = F.coalesce(F.sum(F.when(F.col("label") == -1, F.col("rows"))).over(_ALL), F.lit(0).cast("long"))
+    n = F.sum("rows").over(_everything())
+    noise = F.coalesce(F.sum(F.when(F.col("label") == -1, F.col("rows"))).over(_everything()), F.lit(0).cast("long"))
     return g.select(
         F.col("label").cast("int").alias("label"),
         F.when(F.col("label") == -1, F.lit("Noise")).otherwise(F.concat(F.lit("Cluster "), F.col("label").cast("string"))).alias("label_name"),
         "rows",
         (F.col("rows") / n * 100.0).alias("pct"),
-        F.count(F.when(F.col("label") != -1, F.lit(1))).over(_ALL).cast("long").alias("n_clusters"),
+        F.count(F.when(F.col("label") != -1, F.lit(1))).over(_everything()).cast("long").alias("n_clusters"),
         noise.alias("noise_rows"),
         (noise / n * 100.0).alias("noise_pct"),
     )
@@ -102,7 +105,7 @@ def cluster_summary_of(serving: DataFrame, label_col: str) -> DataFrame:
     return g.select(
         F.col("cluster_id").cast("int").alias("cluster_id"),
         "size",
-        (F.col("size") / F.sum("size").over(_ALL) * 100.0).alias("percentage"),
+        (F.col("size") / F.sum("size").over(_everything()) * 100.0).alias("percentage"),
         "avg_voice_mins",
         "avg_data_mb",
         "avg_sms",
@@ -208,7 +211,7 @@ def cluster_persona_of(labelled: DataFrame) -> DataFrame:
         F.col("label").cast("int").alias("cluster_id"),
         persona_expr(F.col("avg_intl"), F.col("mean_mb"), F.col("avg_voice")).alias("persona"),
         "size",
-        (F.col("size") / F.sum("size").over(_ALL) * 100.0).alias("pct"),
+        (F.col("size") / F.sum("size").over(_everything()) * 100.0).alias("pct"),
         "avg_voice",
         (F.col("mean_mb") / 1024.0).alias("avg_gb"),
         "avg_intl",
@@ -248,7 +251,7 @@ def annotate_members_of(golden: DataFrame, labels: DataFrame) -> DataFrame:
 def traits_expr() -> Column:
     def above(c: str) -> Column:
         mean = F.col(f"mean_{c}")
-        return mean > F.avg(mean).over(_ALL)
+        return mean > F.avg(mean).over(_everything())
 
     traits = F.array_compact(
         F.array(
