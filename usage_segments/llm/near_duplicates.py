@@ -92,13 +92,13 @@ def branch(rows: DataFrame, key: str, first: int, node_rows: int, node_shingles:
 
     ``rows`` has ``id``, ``sketch``, ``n_shingles`` and the ``key`` within which
     documents are compared; ``first`` tokens are chosen before nodes are first
-    counted. Returns them once per tree with their ``node``, without
+    counted. Returns each ``id`` once per tree with its ``node``, without
     documents that are alone. Nodes that stay too large at :data:`DEPTH`
     hold near-equal sets and are cut into blocks around their first document.
     """
     trees = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
     tokens = [_token(F.col("tree"), d) for d in range(first)]
-    open_nodes = trees.withColumn("node", F.xxhash64(key, "tree", *tokens))
+    open_nodes = trees.select("id", "n_shingles", "tree", F.xxhash64(key, "tree", *tokens).alias("node"))
     done = None
     for depth in range(first, DEPTH + 1):
         sizes = open_nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("weight"), F.min("id").alias("head"))
@@ -106,16 +106,17 @@ def branch(rows: DataFrame, key: str, first: int, node_rows: int, node_shingles:
         if node_shingles:
             large = large | ((F.col("weight") > node_shingles) & (F.col("n") > 2))
         sized = saved(open_nodes.join(sizes.where("n > 1").withColumn("large", large), "node"), "tree-level")
-        leaves = sized.where("NOT large").select(*rows.columns, "node")
+        leaves = sized.where("NOT large").select("id", "node")
         done = leaves if done is None else done.unionByName(leaves)
         above = sized.where("large")
         if above.isEmpty():
             return done
-        open_nodes = above.select(*rows.columns, "tree", "head", F.xxhash64("node", _token(F.col("tree"), depth)).alias("node"))
-        open_nodes = open_nodes.drop("head")
+        # Only documents of large nodes need their sketches again.
+        deeper = above.select("id", "n_shingles", "tree", "node").join(rows.select("id", "sketch"), "id")
+        open_nodes = deeper.select("id", "n_shingles", "tree", F.xxhash64("node", _token(F.col("tree"), depth)).alias("node"))
     blocks = F.ceil(F.greatest(F.col("n") / node_rows, F.col("weight") / (node_shingles or 1 << 62))).cast("long")
     block = F.when(F.col("id") == F.col("head"), F.sequence(F.lit(0).cast("long"), blocks)).otherwise(F.array(F.pmod(F.xxhash64("id"), blocks)))
-    return done.unionByName(above.withColumn("block", F.explode(block)).select(*rows.columns, F.xxhash64("node", "block").alias("node")))
+    return done.unionByName(above.withColumn("block", F.explode(block)).select("id", F.xxhash64("node", "block").alias("node")))
 
 
 def spread_links(n: int, linked_to) -> np.ndarray:
@@ -209,7 +210,7 @@ def duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
 
     edge = {"u": "bigint", "v": "bigint"}
     nodes = branch(classes.select("id", "n_shingles", "sketch", F.lit(0).alias("all")), "all", 2, NODE_ROWS, None)
-    near = map_groups(nodes.select("node", "id", "sketch"), "node", edge, _estimated, percent / 100 - MARGIN)
+    near = map_groups(nodes.join(classes.select("id", "sketch"), "id").select("node", "id", "sketch"), "node", edge, _estimated, percent / 100 - MARGIN)
     rough = saved(components(near.distinct()), "rough-groups")
 
     members = classes.join(rough.select(F.col("node").alias("id"), F.col("component").alias("all")), "id").select("id", "n_shingles", "sketch", "all")
@@ -219,8 +220,9 @@ def duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     units = members.where(small).select("id", F.xxhash64("all").alias("node"))
     large = members.where(~small).select("id", "n_shingles", "sketch", "all")
     if not large.isEmpty():
-        units = units.unionByName(branch(large, "all", 1, 8 * NODE_ROWS, NODE_SHINGLES).select("id", "node"))
-    wanted = texts.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        units = units.unionByName(branch(large, "all", 1, 8 * NODE_ROWS, NODE_SHINGLES))
+    # Members grow with the corpus, so texts are always dealt out by document, never matched by a broadcast.
+    wanted = texts.join(members.select(F.col("id").alias("doc_id")).hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = map_batches(wanted, {"id": "bigint", "shingles": "binary"}, _sets, size)
     links = map_groups(units.join(sets, "id").select("node", "id", "shingles"), "node", edge, _confirmed, percent, rows=4096)
     found = saved(components(links), "groups").select(F.col("node").alias("id"), "component")

@@ -3,9 +3,12 @@
 A word is the mean of the embeddings of its hashed parts, a passage the mean
 of its words, and a linear softmax tells toxic passages from others;
 embeddings and softmax are trained together. Misspelt words share most parts
-with the words they stand for. A text is as toxic as its worst passage, so
-that length does not dilute an insult. As labels mark texts, not passages,
-training starts from a text's mean passage and moves on to its worst.
+with the words they stand for. A text is judged by its
+worst passage, so that length does not dilute an insult, and by its mean word;
+a logistic regression on labelled texts kept back from training weighs the
+two. As labels mark texts, not passages, the embeddings start from how much
+more often toxic texts hold a part, and training shares a text's label among
+its passages by how toxic they look.
 
 Training reads at most ``max_documents`` labelled texts of either class, in a
 seeded order, and of each the first ``max_words`` words; scoring reads
@@ -29,8 +32,10 @@ from usage_segments.llm.subwords import Vocabulary, averages, parts, words_of
 
 BUCKETS = 1 << 18
 PASSAGE = 16
-#: Lengths of n-grams; the long ones hold a stem with its first letter's mark.
-SIZES = (3, 4, 5, 6, 7, 8)
+#: Lengths of n-grams: long enough to be rare in harmless words.
+SIZES = (5, 6)
+#: Step size of the joint training.
+RATE = 0.003
 #: Parts in fewer training texts than this stay without weight.
 LEAST_TEXTS = 5
 
@@ -42,19 +47,30 @@ class Model:
     weights: np.ndarray
     bias: float
     prior: float
+    pooling: tuple[float, float] = (1.0, 0.0)
 
 
-def fit(texts: list[str], toxic: list[int], dimensions: int = 8, steps: int = 80, seed: int = 7, max_words: int = 3000) -> Model:
-    """Train embeddings and softmax on labelled texts."""
+def fit(texts: list[str], toxic: list[int], **training) -> Model:
+    """Train on three of four labelled texts and place the threshold by the rest."""
+    target = np.asarray(toxic, float)
+    rest = np.arange(len(target)) % 4 == 3
+    if min(target[rest].sum(), (1 - target[rest]).sum()) < 5:
+        rest[:] = False
+    model = fit_weights([t for t, r in zip(texts, rest) if not r], target[~rest], **training)
+    chosen = rest if rest.any() else ~rest
+    return calibrated(model, [t for t, c in zip(texts, chosen) if c], target[chosen]) if model.weights.any() else model
+
+
+def fit_weights(texts: list[str], target: np.ndarray, dimensions: int = 8, steps: int = 30, seed: int = 7, max_words: int = 3000) -> Model:
+    """Train embeddings and softmax together."""
     words, passages, documents = Vocabulary(), [], []
     for text in texts:
         numbers = words.number(words_of(text)[:max_words])
         pieces = [numbers[i : i + PASSAGE] for i in range(0, len(numbers), PASSAGE)] or [numbers]
         passages += pieces
         documents.append(len(pieces))
-    target = np.asarray(toxic, float)
     prior = float((target.sum() + 1) / (len(target) + 2))
-    if not len(words) or target.min() == target.max():
+    if not len(words) or not len(target) or target.min() == target.max():
         return Model(np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior))), prior)
 
     ids, owners = parts(list(words), BUCKETS, SIZES)
@@ -64,19 +80,29 @@ def fit(texts: list[str], toxic: list[int], dimensions: int = 8, steps: int = 80
     document = np.repeat(np.arange(len(documents)), documents)
     first = np.cumsum(documents) - documents
     mentioned = np.unique(document[passage] * len(words) + token)
-    texts_with = np.bincount(ids, np.bincount(mentioned % len(words), minlength=len(words))[owners], BUCKETS)
-    known = (texts_with >= LEAST_TEXTS)[:, None]
+    in_toxic = target[mentioned // len(words)] == 1
+    counts = [
+        np.bincount(ids, np.bincount(mentioned[where] % len(words), minlength=len(words))[owners], BUCKETS) for where in (~in_toxic, in_toxic)
+    ]
+    known = (counts[0] + counts[1] >= LEAST_TEXTS)[:, None]
     balance = np.where(target == 1, 0.5 / target.sum(), 0.5 / (1 - target).sum())
 
+    # Start from how much more often toxic texts hold a part, less what chance explains;
+    # harmless words are no excuse for others.
+    odds = np.log((counts[1] + 0.5) / (target.sum() + 1)) - np.log((counts[0] + 0.5) / ((1 - target).sum() + 1))
+    chance = 1 / (counts[1] + 0.5) + 1 / (counts[0] + 0.5)
     random = np.random.default_rng(seed)
-    embeddings = random.normal(0, 0.1, (BUCKETS, dimensions)) * known
-    softmax = random.normal(0, 0.5, (2, dimensions))
+    embeddings = random.normal(0, 0.01, (BUCKETS, dimensions))
+    embeddings[:, 0] = np.maximum(odds, 0) * np.maximum(0, 1 - 4 * chance / np.maximum(odds**2, 1e-9))
+    embeddings *= known
+    softmax = np.zeros((2, dimensions))
+    softmax[:, 0] = -2, 2
     bias, squares = 0.0, [np.full_like(embeddings, 1e-8), np.full_like(softmax, 1e-8), 1e-8]
     for step in range(steps):
         direction = softmax[1] - softmax[0]
         scores = averages(embeddings @ direction, ids, owners, len(words))
         logits = np.bincount(passage, scores[token], len(passages)) / np.maximum(sizes, 1)
-        sharp = 12.0 * max(0.0, step / steps - 0.2)
+        sharp = 2.0
         share = np.exp(sharp * (logits - np.maximum.reduceat(logits, first)[document]))
         share /= np.add.reduceat(share, first)[document]
         pooled = np.add.reduceat(share * logits, first)
@@ -88,37 +114,45 @@ def fit(texts: list[str], toxic: list[int], dimensions: int = 8, steps: int = 80
         gradients = [np.outer(by_part, direction) * known, np.stack([-toward, toward]) + 1e-5 * softmax, wrong.sum()]
         for i, g in enumerate(gradients):
             squares[i] = squares[i] + g * g
-        embeddings -= 0.3 * gradients[0] / np.sqrt(squares[0])
-        softmax -= 0.1 * gradients[1] / np.sqrt(squares[1])
+        embeddings -= RATE * gradients[0] / np.sqrt(squares[0])
+        softmax -= RATE * gradients[1] / np.sqrt(squares[1])
         bias -= float(0.1 * gradients[2] / np.sqrt(squares[2]))
     weights = (embeddings @ (softmax[1] - softmax[0])).astype(np.float32)
-    return calibrated(Model(weights, bias, prior), texts, target)
+    return Model(weights, bias, prior)
 
 
-def log_odds(model: Model, texts: list[str | None]) -> np.ndarray:
-    """Log-odds that the worst passage of each text is toxic; NaN without words."""
+def evidence(model: Model, texts: list[str | None]) -> np.ndarray:
+    """Log-odds of the worst passage and of the mean word of each text; NaN without words."""
     words = Vocabulary()
     numbers = [words.number(words_of(text)) for text in texts]
     scores = averages(model.weights, *parts(list(words), BUCKETS, SIZES), len(words)) if words else np.empty(0)
-    out = np.full(len(texts), np.nan)
+    out = np.full((len(texts), 2), np.nan)
     for i, n in enumerate(numbers):
         if len(n):
+            own = scores[n]
             starts = np.arange(0, len(n), PASSAGE)
             sizes = np.diff(np.append(starts, len(n)))
-            out[i] = (np.add.reduceat(scores[n], starts) / np.maximum(sizes, PASSAGE // 2)).max()
-    return out + model.bias
+            out[i] = (np.add.reduceat(own, starts) / np.maximum(sizes, PASSAGE // 2)).max(), own.sum() / max(len(n), PASSAGE // 2)
+    return out
+
+
+def log_odds(model: Model, texts: list[str | None]) -> np.ndarray:
+    return evidence(model, texts) @ np.array(model.pooling) + model.bias
 
 
 def calibrated(model: Model, texts: list[str], target: np.ndarray) -> Model:
-    """Move the bias to where the log-odds tell the classes apart best."""
-    odds = log_odds(model, texts)
-    known = ~np.isnan(odds)
-    order = np.argsort(odds[known], kind="stable")
-    odds, target = odds[known][order], target[known][order]
-    errors = np.cumsum(target) / target.sum() + (1 - np.cumsum(1 - target) / (1 - target).sum())
-    best = int(np.argmin(errors))
-    cut = (odds[best] + odds[min(best + 1, len(odds) - 1)]) / 2
-    return Model(model.weights, model.bias - float(cut), model.prior)
+    """Weigh worst passage and mean word against each other by logistic regression."""
+    found = evidence(model, texts)
+    known = ~np.isnan(found[:, 0])
+    found, target = found[known], target[known]
+    mean, spread = found.mean(axis=0), found.std(axis=0) + 1e-9
+    x = np.column_stack([(found - mean) / spread, np.ones(len(found))])
+    w = np.zeros(3)
+    for _ in range(2000):
+        w -= x.T @ (1 / (1 + np.exp(-(x @ w))) - target) / len(target)
+        w[:2] = np.maximum(w[:2], 0)  # neither may speak for a text
+    pooling = w[:2] / spread
+    return Model(model.weights, float(w[2] - pooling @ mean), model.prior, tuple(pooling))
 
 
 def _scorer(model: Model):
