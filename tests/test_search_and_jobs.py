@@ -45,5 +45,5 @@ def test_report_export_round_trip(spark, small_dir, tmp_path):
 
     got = reports.cluster_report_export(spark, small_dir, at=dt.datetime(2026, 11, 5, 9, 7), root=str(tmp_path))
     oracle.compare(got, "cluster_summary", small_dir, digits=7)
-    found = [d for _, dirs, _ in os.walk(tmp_path) for d in dirs if d == "clusters_20261105_0907.csv"]
+    found = [f for _, _, files in os.walk(tmp_path) for f in files if f == "clusters_20261105_0907.csv"]
     assert found

@@ -40,19 +40,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return star.unionByName(own).where(F.col("u") != F.col("v")).distinct()
 
 
-def components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """Map every node that appears in ``edges`` (columns ``u``, ``v``) to the
     smallest node of its component: columns ``node``, ``component``."""
     e = cut(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
     previous = None
-    for _ in range(max_rounds):
+    while True:
         e = cut(_small_star(_large_star(e)))
         signature = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).collect()[0]
         if signature == previous:
             break
         previous = signature
-    else:
-        raise RuntimeError("connected components did not converge")
     sym = _sym(e)
     return sym.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("m")).select(
         "node", F.least(F.col("node"), F.col("m")).alias("component")

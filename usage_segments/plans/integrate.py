@@ -76,8 +76,13 @@ def golden_rows(usage: DataFrame, intl: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
-def fill_numeric(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
-    """Null (and NaN) in every numeric column becomes 0; others are untouched."""
+def fill_numeric(df: DataFrame, exclude: tuple[str, ...] = (KEY,)) -> DataFrame:
+    """Null (and NaN) in every numeric column becomes 0; others are untouched.
+
+    The subscriber key, which is never null, stays as it is: wrapped in an
+    expression it would hide its partitioning from later joins and its filters
+    from the scan.
+    """
     out = []
     for field in df.schema.fields:
         c = F.col(field.name)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,8 +191,10 @@ def _written_chunks(spark: SparkSession, base: str) -> set[int]:
     """
     try:
         written = spark.read.option("basePath", base).parquet(f"{base}/chunk=*/attempt=*")
-    except Exception:  # nothing written yet
-        return set()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()  # nothing written yet
     return {int(r["chunk"]) for r in written.select("chunk").distinct().collect()}
 
 

@@ -51,9 +51,8 @@ def golden_table_stream(spark: SparkSession, tables_dir: str, root: str | None =
     run = run or sinks.new_version()
     base = f"{root.rstrip('/')}/golden_stream/{run}"
     intl = tables.read_intl(spark, tables_dir)
-    # A glob, so the source watches the exports' folder for every file of the
-    # usage export (one file here, many on a cluster).
-    usage_files = f"{tables_dir.rstrip('/')}/subscriber_usage*.parquet"
+    # A glob that fits this one name: the source then watches the exports' folder.
+    usage_files = f"{tables_dir.rstrip('/')}/subscriber_usage.parque[t]"
     query = start_golden_stream(spark, usage_files, intl, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.schema(golden_rows(tables.read_usage(spark, tables_dir), intl).schema).parquet(f"{base}/table")
