@@ -34,6 +34,17 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Bytes of an Arrow batch that a text function gets at a time.
+SLICE_BYTES = 6_000_000
+
+
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that what a function makes of its texts stays small."""
+    rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared checkpoint folder and read it back.
 
@@ -64,8 +75,8 @@ def map_batches(df: DataFrame, fields: dict[str, str], start: Callable, *args) -
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start(*args)
         for batch in batches:
-            if batch.num_rows:
-                columns = work(*(c.to_pylist() for c in batch.columns))
+            for part in slices(batch):
+                columns = work(*(c.to_pylist() for c in part.columns))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, type=t, from_pandas=False) for c, t in zip(columns, types, strict=True)], names=list(fields)
                 )
