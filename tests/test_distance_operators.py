@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import brute
 from usage_segments.operators import components, kmeans, knn, pca, ranking, silhouette
-from usage_segments.operators.density import dbscan
+from usage_segments.operators.density import dbscan, dbscan_settings
 from usage_segments.plans import density
 
 
@@ -153,3 +153,21 @@ def test_knn_returns_exactly_k_units(spark):
     query = spark.createDataFrame([(0, 0.0)], "qid int, x double")
     got = knn.k_nearest(query, data, ["x"], ["x0"], 5, "qid", weight="w").orderBy("dist").collect()
     assert [(r.dist, r.take) for r in got] == [(0.0, 3), (1.0, 1), (2.0, 1)]
+
+
+def test_components_settle_over_many_small_trees(spark):
+    rng = np.random.default_rng(4)
+    chain = [(int(a), int(b)) for a, b in zip(*(lambda p: (p[:-1], p[1:]))(rng.permutation(200)))]
+    hub = [(1000, 1001 + i) for i in range(50)]
+    edges = spark.createDataFrame(chain + hub + hub[:5] + [(7, 7)], "u long, v long").repartition(5)
+    got = {r.node: r.component for r in components.components(edges, chunk=8).collect()}
+    assert got == {n: 0 for n in range(200)} | {n: 1000 for n in range(1000, 1051)}
+
+
+def test_several_neighbour_counts_share_one_search(spark):
+    keys, x = _blobs(11)
+    got = dbscan_settings(_frame(spark, keys, x), ["a", "b", "c"], 0.5, [4, 9]).toPandas()
+    for ms in (4, 9):
+        expected = pd.DataFrame({"subscriberid": keys, "a": x[:, 0], "b": x[:, 1], "c": x[:, 2], "exp": brute.dbscan(list(keys), x, 0.5, ms)})
+        merged = got.merge(expected.drop_duplicates(), on=["subscriberid", "a", "b", "c"])
+        assert len(merged) == len(x) and (merged[f"cluster_{ms}"] == merged.exp).all()
