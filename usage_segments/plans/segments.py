@@ -26,7 +26,7 @@ from usage_segments.functions.columns import (
     snap_to_tier,
 )
 from usage_segments.plans import integrate
-from usage_segments.plans.integrate import FEATURES, KEY
+from usage_segments.plans.integrate import FEATURES, KEY, labelled_golden_rows
 from usage_segments.sources import tables
 
 FLAGS = [f for f, _ in FLAG_TYPES]
@@ -314,6 +314,30 @@ def cluster_packages_of(labelled: DataFrame) -> DataFrame:
     )
 
 
+PACKAGE_COLUMNS = (
+    "cluster_type",
+    "data_package_gb",
+    "call_minutes_package",
+    "sms_package",
+    "international_addon_mins",
+    "includes_international",
+)
+
+
+def subscriber_package_of(golden: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every golden row, left-joined to its labels, with its segment's package.
+
+    There is one package per segment, so the packages are broadcast.
+    """
+    packages = cluster_packages_of(labelled_golden_rows(golden, labels, "kmeans_cluster"))
+    return (
+        golden.select(KEY)
+        .join(labels.select(KEY, "kmeans_cluster"), KEY, "left")
+        .join(F.broadcast(packages), F.col("kmeans_cluster") == F.col("cluster_id"), "left")
+        .select(KEY, "kmeans_cluster", *PACKAGE_COLUMNS)
+    )
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -380,3 +404,8 @@ def cluster_primary_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sized tariff package per stored k-means cluster."""
     return cluster_packages_of(integrate.load_labelled(spark, tables_dir, "kmeans_cluster"))
+
+
+def subscriber_package(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every subscriber row with the tariff package of its stored k-means cluster."""
+    return subscriber_package_of(integrate.load_golden(spark, tables_dir), tables.read_labels(spark, tables_dir))

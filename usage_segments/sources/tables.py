@@ -110,9 +110,14 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_exported(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one export with its declared schema, values as they are."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one export with its declared schema, NaN already turned into NULL."""
-    return nan_to_null(spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)))
+    return nan_to_null(read_exported(spark, base_dir, name))
 
 
 def read_usage(spark: SparkSession, base_dir: str) -> DataFrame:
