@@ -97,13 +97,23 @@ def test_silhouette_exact_when_small(spark):
     assert (n, c) == (4, 2) and score == pytest.approx(47 / 63)
 
 
-def test_silhouette_estimate_close_to_exact(spark):
-    keys, x = _blobs(6, n=1500)
+@pytest.mark.parametrize("seed", range(4))
+@pytest.mark.parametrize("copies", [0, 600])
+def test_silhouette_of_cells_is_close_to_exact(spark, seed, copies):
+    _, x = _blobs(seed, n=1500)
+    x = np.vstack([x, np.repeat(x[:1], copies, axis=0)])
     labels = np.argmin(((x[:, None, :] - x[None, :4, :]) ** 2).sum(-1), axis=1)
-    pdf = pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "c": x[:, 2], "label": labels})
-    exact, _, _ = silhouette.silhouette(spark.createDataFrame(pdf), ["a", "b", "c"], "label")
-    est, _, _ = silhouette.silhouette(spark.createDataFrame(pdf), ["a", "b", "c"], "label", per_cluster=300, sample_points=600)
-    assert abs(exact - est) < 0.02
+    distance = np.sqrt(((x[:, None, :] - x[None]) ** 2).sum(-1))
+    sums = np.stack([distance[:, labels == c].sum(1) for c in range(4)], axis=1)
+    sizes, own = np.bincount(labels), (np.arange(len(x)), labels)
+    a = sums[own] / (sizes[labels] - 1)
+    means = sums / sizes
+    means[own] = np.inf
+    b = means.min(1)
+    exact = ((b - a) / np.maximum(a, b)).mean()
+    points = spark.createDataFrame(pd.DataFrame(x, columns=list("abc")).assign(label=labels))
+    assert silhouette.silhouette(points, list("abc"))[0] == pytest.approx(exact, abs=1e-6)
+    assert silhouette.silhouette(points, list("abc"), most_cells=300)[0] == pytest.approx(exact, abs=0.02)
 
 
 def test_kmeans_is_stable_and_finds_blobs(spark):

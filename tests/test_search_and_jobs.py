@@ -1,8 +1,11 @@
 """Search, encoders, streaming and jobs."""
 
+import datetime as dt
+
 import numpy as np
 
 from usage_segments.functions.encoder import hashing_encode
+from usage_segments.operators.topk import top_k
 from usage_segments.plans import jobs, reports, search
 from usage_segments.streaming import golden_stream
 import oracle
@@ -14,6 +17,23 @@ def test_hashing_encoder_unit_length_and_lexical():
     assert float(v[0] @ v[2]) == 1.0
 
 
+def test_top_k_equals_brute_force_in_any_blocks(spark):
+    rng = np.random.default_rng(3)
+    at = dt.datetime(2026, 1, 1)
+    # Small whole numbers make ties; two lengths must not mix.
+    stored = [(i % 40, at + dt.timedelta(days=i // 40), rng.integers(-2, 3, 3 + i % 2).astype(float).tolist()) for i in range(80)]
+    asked = [(q, rng.integers(-2, 3, 3 + q % 2).astype(float).tolist(), q * 3) for q in range(9)]
+    expected = []
+    for q, vector, k in asked:
+        scored = sorted((-float(np.dot(vector, v)), s, t) for s, t, v in stored if len(v) == len(vector))
+        expected += [(q, rank + 1, s, t, -score) for rank, (score, s, t) in enumerate(scored[:k])]
+    candidates = spark.createDataFrame([*stored, (1, at, None)], "subscriberid long, embedded_at timestamp, vector array<float>")
+    queries = spark.createDataFrame([*asked, (99, None, 5)], "query_id long, query_vector array<float>, k int")
+    for blocks in ({}, {"query_block": 2, "candidate_block": 7}):
+        assert sorted(tuple(r) for r in top_k(queries, candidates, **blocks).collect()) == expected
+    assert top_k(queries.limit(0), candidates).count() == top_k(queries, candidates.limit(0)).count() == 0
+
+
 def test_stream_builds_the_golden_table(spark, small_dir, tmp_path):
     got = golden_stream.golden_table_stream(spark, small_dir, root=str(tmp_path))
     oracle.compare(got, "golden_table", small_dir, digits=7)
@@ -40,7 +60,6 @@ def test_request_check_refuses_with_reasons(spark, small_dir):
 
 
 def test_report_export_round_trip(spark, small_dir, tmp_path):
-    import datetime as dt
     import os
 
     got = reports.cluster_report_export(spark, small_dir, at=dt.datetime(2026, 11, 5, 9, 7), root=str(tmp_path))

@@ -1,12 +1,11 @@
-"""Exact top-k inner-product search of a few query vectors over many vectors.
+"""Exact top-k inner-product search of query vectors over many vectors.
 
-The query set (logged requests) is small and bounded, so it is broadcast
-once; the candidate vectors stay distributed.  Each task scores its
-candidates against every query with one matrix product and emits only its
-own top k per query (ties by the given keys), so what leaves a task is at
-most ``queries x k`` rows, never candidates x queries.  A window over
-those few rows per query then picks the global top k.  This is the flat,
-exact index the search serves, spread over the cluster.
+Queries and candidates are both dealt into blocks by hash, and each pair of
+blocks meets in one task, which scores it with one matrix product and keeps
+its best k candidates per query.  A window then ranks those few rows.  So
+neither side has to fit on one machine, and memory per task is bounded by the
+two blocks.  With up to ``QUERY_BLOCK`` queries, the usual case, the
+candidates are shuffled once; beyond that, once per block of queries.
 """
 
 from __future__ import annotations
@@ -15,10 +14,36 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Requests beyond this many are refused rather than broadcast.
-MAX_QUERIES = 100_000
+QUERY_BLOCK = 4096
+CANDIDATE_BLOCK = 8192
+
+FOUND = "query_id long, k long, subscriberid long, embedded_at timestamp, score double"
+
+
+def _best(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+    """The best k candidates of each query, among vectors of the same length."""
+    found = []
+    candidates = candidates.sort_values(["cid", "ctime"], ignore_index=True)
+    by_length = {n: part for n, part in candidates.groupby(candidates["cvec"].map(len))} if len(candidates) else {}
+    for length, asked in queries.groupby(queries["qvec"].map(len)) if len(queries) else ():
+        if length not in by_length:
+            continue
+        part = by_length[length]
+        vectors = np.stack(part["cvec"].to_numpy()).astype(np.float64)
+        scores = np.stack(asked["qvec"].to_numpy()).astype(np.float64) @ vectors.T
+        for qid, k, row in zip(asked["qid"], asked["k"], scores):
+            # The candidates are in the order that settles ties.
+            best = np.argsort(-row, kind="stable")[: int(k)]
+            hits = part.iloc[best]
+            found.append(
+                pd.DataFrame(
+                    {"query_id": qid, "k": k, "subscriberid": hits["cid"], "embedded_at": hits["ctime"], "score": row[best]}
+                )
+            )
+    if not found:
+        return pd.DataFrame(columns=["query_id", "k", "subscriberid", "embedded_at", "score"])
+    return pd.concat(found, ignore_index=True)
 
 
 def top_k(
@@ -30,76 +55,37 @@ def top_k(
     cid: str = "subscriberid",
     ctime: str = "embedded_at",
     cvec: str = "vector",
+    query_block: int = QUERY_BLOCK,
+    candidate_block: int = CANDIDATE_BLOCK,
 ) -> DataFrame:
     """Rows ``query_id, rank, subscriberid, embedded_at, score``: for each query
     its ``min(k, candidates)`` best candidates of the same vector length, by
-    score descending, then ``cid``, then ``ctime``."""
-    spark = candidates.sparkSession
-    q = queries.select(qid, qvec, k).where(F.col(qvec).isNotNull() & (F.col(k) > 0)).collect()
-    if len(q) > MAX_QUERIES:
-        raise ValueError(f"{len(q)} queries exceed the broadcast bound of {MAX_QUERIES}")
-    schema = T.StructType(
-        [
-            T.StructField("query_id", T.LongType()),
-            T.StructField("subscriberid", T.LongType()),
-            T.StructField("embedded_at", T.TimestampType()),
-            T.StructField("score", T.DoubleType()),
-        ]
+    score descending, then ``cid``, then ``ctime``.  Queries and candidates
+    without a vector, and queries with ``k`` below 1, have no part."""
+    asked = queries.where(F.col(qvec).isNotNull() & (F.col(k) > 0)).select(
+        F.col(qid).alias("qid"), F.col(qvec).alias("qvec"), F.col(k).cast("long").alias("k")
     )
-    if not q:
-        empty = spark.createDataFrame([], schema)
-        return empty.select("query_id", F.lit(0).cast("int").alias("rank"), "subscriberid", "embedded_at", "score")
-    by_len: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-    for length in sorted({len(r[qvec]) for r in q}):
-        rows = [r for r in q if len(r[qvec]) == length]
-        by_len[length] = (
-            np.array([r[qid] for r in rows], dtype=np.int64),
-            np.array([r[qvec] for r in rows], dtype=np.float64),
-            np.array([r[k] for r in rows], dtype=np.int64),
-        )
-    bc = spark.sparkContext.broadcast(by_len)
+    stored = candidates.select(F.col(cid).alias("cid"), F.col(ctime).alias("ctime"), F.col(cvec).alias("cvec"))
+    query_blocks = -(-queries.count() // query_block) or 1
+    candidate_blocks = -(-candidates.count() // candidate_block) or 1
+
+    def block(key, blocks):
+        return F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int")
+
+    def every(blocks):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    left = asked.withColumn("qblock", block(["qid"], query_blocks)).withColumn("cblock", every(candidate_blocks))
+    right = stored.withColumn("cblock", block(["cid", "ctime"], candidate_blocks)).withColumn("qblock", every(query_blocks))
 
-    def score(batches):
-        table = bc.value
-        for pdf in batches:
-            # Null vectors are skipped here rather than by a Spark filter: a
-            # filter on a computed vector would be pushed into its expression.
-            pdf = pdf[pdf[cvec].notna()]
-            if pdf.empty:
-                continue
-            lengths = pdf[cvec].map(len).to_numpy()
-            for length, (ids, mat, ks) in table.items():
-                sel = np.where(lengths == length)[0]
-                if len(sel) == 0:
-                    continue
-                part = pdf.iloc[sel]
-                vecs = np.stack(part[cvec].to_numpy()).astype(np.float64)
-                scores = vecs @ mat.T
-                keys = part[cid].to_numpy()
-                times = part[ctime].to_numpy()
-                time_order = np.argsort(np.argsort(times, kind="stable"), kind="stable")
-                out = []
-                for j in range(len(ids)):
-                    take = min(int(ks[j]), len(sel))
-                    order = np.lexsort((time_order, keys, -scores[:, j]))[:take]
-                    out.append(
-                        pd.DataFrame(
-                            {
-                                "query_id": ids[j],
-                                "subscriberid": keys[order],
-                                "embedded_at": times[order],
-                                "score": scores[order, j],
-                            }
-                        )
-                    )
-                yield pd.concat(out, ignore_index=True)
+    def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        # Checked here: as a Spark filter it would compute the vectors twice.
+        return _best(queries, candidates[candidates["cvec"].notna()])
 
-    local = candidates.select(cid, ctime, cvec).mapInPandas(score, schema)
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), F.col("subscriberid"), F.col("embedded_at"))
-    ks = spark.createDataFrame([(int(r[qid]), int(r[k])) for r in q], "query_id long, k long")
+    met = left.groupBy("qblock", "cblock").cogroup(right.groupBy("qblock", "cblock")).applyInPandas(search, FOUND)
+    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "subscriberid", "embedded_at")
     return (
-        local.withColumn("rank", F.row_number().over(ranked))
-        .join(F.broadcast(ks), "query_id")
+        met.withColumn("rank", F.row_number().over(ranked))
         .where(F.col("rank") <= F.col("k"))
-        .select("query_id", F.col("rank").cast("int").alias("rank"), "subscriberid", "embedded_at", "score")
+        .select("query_id", "rank", "subscriberid", "embedded_at", "score")
     )
