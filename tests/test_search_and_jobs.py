@@ -3,8 +3,9 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 
-from usage_segments.functions.encoder import hashing_encode
+from usage_segments.functions.encoder import BatchEncoder, hashing_encode
 from usage_segments.operators.topk import top_k
 from usage_segments.plans import jobs, reports, search
 from usage_segments.streaming import golden_stream
@@ -45,11 +46,34 @@ def test_stream_resumes_without_repeats(spark, small_dir, tmp_path):
     assert first == again
 
 
-def test_refresh_resumes_only_missing_chunks(spark, small_dir, tmp_path):
-    first = search.embedding_refresh(spark, small_dir, root=str(tmp_path), run="r1").count()
-    again = search.embedding_refresh(spark, small_dir, root=str(tmp_path), run="r1").count()
-    plan = search.embedding_refresh_plan(spark, small_dir, current="hash384-v1")
-    assert first == again == plan.where("action != 'delete'").count()
+def test_refresh_embeds_only_what_is_missing(spark, small_dir, tmp_path):
+    log, root = tmp_path / "embedded", str(tmp_path / "tables")
+    log.touch()
+
+    def encoder(most):
+        """Notes the texts it embeds, and fails beyond ``most`` of them."""
+
+        def encode(texts):
+            if len(log.read_text().splitlines()) + len(texts) > most:
+                raise RuntimeError("interrupted")
+            with log.open("a") as f:
+                f.writelines(t.replace("\n", " ") + "\n" for t in texts)
+            return hashing_encode(texts)
+
+        return BatchEncoder("hash384-test", encode)
+
+    wanted = search.embedding_refresh_plan(spark, small_dir, current="hash384-test").where("action != 'delete'").count()
+    with pytest.raises(Exception, match="interrupted"):
+        search.embedding_refresh(spark, small_dir, encoder(wanted // 2), root)
+    assert 0 < len(log.read_text().splitlines()) <= wanted // 2
+    # A task of the interrupted chunk may have noted texts whose vectors were lost.
+    first = search.embedding_refresh(spark, small_dir, encoder(2 * wanted), root)
+    assert first.count() == first.select("subscriberid", "text_hash").distinct().count() == wanted
+    assert len(log.read_text().splitlines()) < 1.5 * wanted
+    again = search.embedding_refresh(spark, small_dir, encoder(0), root)
+    assert again.exceptAll(first).count() == 0 and again.count() == wanted
+    hits = search.semantic_search(spark, small_dir, None, root)
+    assert hits.where("similarity_score > 1.000001").count() == 0 < hits.count()
 
 
 def test_request_check_refuses_with_reasons(spark, small_dir):

@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usage_segments.functions.encoder import BatchEncoder, encoder_id, with_l2_normalized, with_vector
+from usage_segments.operators.lineage import cut
 from usage_segments.operators.topk import top_k
 from usage_segments.plans import integrate
 from usage_segments.plans.integrate import KEY
@@ -29,6 +29,10 @@ CURRENT_STORED_ENCODER = "enc384-b"
 VECTOR_DIM = 384
 DEFAULT_K = 10
 
+#: The published vector table, and vectors embedded since its last version.
+VECTORS = "subscriber_vectors"
+NEW_VECTORS = "new_subscriber_vectors"
+
 
 def requests_of(search_requests: DataFrame) -> DataFrame:
     """Distinct logged requests with ``k`` defaulted to 10."""
@@ -133,78 +137,53 @@ def embedding_refresh(
     tables_dir: str,
     encoder: BatchEncoder | None = None,
     root: str | None = None,
-    run: str | None = None,
     chunks: int = 16,
 ) -> DataFrame:
-    """Bring the vector table in step with the current descriptions.
-
-    Valid stored vectors of the current encoder are reused; new or changed
-    descriptions are embedded; vectors of vanished subscribers are dropped.
-    The embedding work is split into ``chunks`` by key hash and each chunk
-    is written as its own folder under ``<root>/embedding_refresh/<run>``;
-    a restart with the same ``run`` skips chunks already written, so it only
-    embeds what is still missing.  Returns the refreshed table.
+    """Bring the published vector table in step with the current descriptions.
+
+    Valid vectors of the encoder are reused, from the export of stored vectors
+    and from earlier refreshes; new or changed descriptions are embedded;
+    vectors of vanished subscribers are dropped.  Texts are embedded in
+    ``chunks``, each written when done, so a refresh that was interrupted goes
+    on with what is still missing.  Returns the refreshed table.
     """
     current = encoder_id(encoder)
     root = root or sinks.output_root(spark)
-    run = run or sinks.new_version()
-    base = f"{root.rstrip('/')}/embedding_refresh/{run}"
     desc = describe_subscribers_of(description_rows(spark, tables_dir)).dropDuplicates([KEY, "text_hash"])
     stored = tables.read_vectors(spark, tables_dir)
-    plan = refresh_plan_of(desc, stored, tables.read_usage(spark, tables_dir), current)
-    to_embed = plan.where(F.col("action") == "embed").join(desc, [KEY, "text_hash"]).withColumn(
-        "chunk", F.pmod(F.xxhash64(KEY), F.lit(chunks))
-    )
-    done = _written_chunks(spark, base)
-    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    for c in range(chunks):
-        if c in done:
-            continue
-        part = with_vector(to_embed.where(F.col("chunk") == c), "description", "vector", encoder).select(
-            KEY,
-            "text_hash",
-            F.lit(current).alias("encoder"),
-            "vector",
-            F.lit(stamp).cast("timestamp").alias("embedded_at"),
-        )
-        part.write.mode("errorifexists").parquet(f"{base}/chunk={c}/attempt={sinks.new_version()}")
-    embedded = (
-        spark.read.schema("subscriberid long, text_hash string, encoder string, vector array<float>, embedded_at timestamp")
-        .option("basePath", base)
-        .parquet(f"{base}/chunk=*/attempt=*")
-        .select(KEY, "text_hash", "encoder", "vector", "embedded_at")
-    )
-    reused = (
-        stored.where((F.col("encoder") == current) & F.col("vector").isNotNull())
+    for path in _earlier_vectors(spark, root):
+        stored = stored.unionByName(spark.read.schema(stored.schema).parquet(path))
+    plan = cut(refresh_plan_of(desc, stored, tables.read_usage(spark, tables_dir), current))
+
+    missing = plan.where(F.col("action") == "embed").join(desc, [KEY, "text_hash"])
+    missing = cut(missing.select(KEY, "text_hash", "description", F.pmod(F.xxhash64(KEY), F.lit(chunks)).alias("chunk")))
+    refreshed = (
+        stored.where((F.col("encoder") == current) & (F.size("vector") == VECTOR_DIM))
         .join(plan.where(F.col("action") == "reuse").select(KEY, "text_hash"), [KEY, "text_hash"], "left_semi")
+        .select(stored.columns)
     )
-    return reused.select(*embedded.columns).unionByName(embedded)
-
+    for (chunk,) in missing.select("chunk").distinct().orderBy("chunk").collect():
+        part = with_vector(missing.where(F.col("chunk") == chunk), "description", "vector", encoder).select(
+            KEY, "text_hash", F.lit(current).alias("encoder"), "vector", F.lit(dt.datetime.now()).alias("embedded_at")
+        )
+        path = sinks.publish(part, root, NEW_VECTORS)
+        refreshed = refreshed.unionByName(spark.read.schema(stored.schema).parquet(path))
+    return spark.read.parquet(sinks.publish(refreshed, root, VECTORS))
 
-def _written_chunks(spark: SparkSession, base: str) -> set[int]:
-    """Chunks that an earlier attempt of the same run committed.
 
-    Spark's commit protocol only moves data files into a chunk's folder when
-    its write job commits, so a chunk with readable rows is complete; an
-    interrupted attempt leaves nothing readable and is simply written again
-    under a new attempt folder.
-    """
-    try:
-        written = spark.read.option("basePath", base).parquet(f"{base}/chunk=*/attempt=*")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return set()  # nothing written yet
-    return {int(r["chunk"]) for r in written.select("chunk").distinct().collect()}
+def _earlier_vectors(spark: SparkSession, root: str) -> list[str]:
+    """The published vector table, and what later, unfinished refreshes embedded."""
+    published = sinks.versions(spark, root, VECTORS)[-1:]
+    since = published[0].rsplit("=", 1)[1] if published else ""
+    return published + [p for p in sinks.versions(spark, root, NEW_VECTORS) if p.rsplit("=", 1)[1] > since]
 
 
-def semantic_search(spark: SparkSession, tables_dir: str, encoder: BatchEncoder | None = None) -> DataFrame:
+def semantic_search(
+    spark: SparkSession, tables_dir: str, encoder: BatchEncoder | None = None, root: str | None = None
+) -> DataFrame:
     """Embed each logged request's text and return its k most similar
-    subscribers (descriptions embedded by the same encoder) with usage."""
-    desc = describe_subscribers_of(description_rows(spark, tables_dir)).dropDuplicates([KEY, "text_hash"])
-    index = with_vector(desc, "description", "vector", encoder).select(
-        KEY, F.lit(None).cast("timestamp").alias("embedded_at"), "vector"
-    )
+    subscribers with usage, by the vector table, which is refreshed first."""
+    index = embedding_refresh(spark, tables_dir, encoder, root)
     req = requests_of(tables.read_search_requests(spark, tables_dir))
     queries = with_vector(req, "query_text", "query_vector_new", encoder).select(
         "query_id", F.col("query_vector_new").alias("query_vector"), "k"
