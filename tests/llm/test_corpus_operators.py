@@ -77,6 +77,17 @@ def test_near_duplicates_equal_brute_force(spark, near, monkeypatch, limits):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found.values())
 
 
+def test_near_duplicates_within_a_template_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_ROWS", 8)
+    monkeypatch.setattr(near_duplicates, "NODE_SHINGLES", 1600)
+    template, texts = words(0, 170, 10**6), []
+    for g in range(150):
+        own = words(1000 + g, 50, 10**6)
+        texts += [" ".join(template + own[:30]), " ".join(template + own[:10] + own[30:])]  # 0.82 alike, others 0.74
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.duplicate_groups(docs(spark, texts), size=4).collect()}
+    assert [found[i] for i in range(len(texts))] == components_by_force(texts, 4, 80)[0] == [i - i % 2 for i in range(len(texts))]
+
+
 @pytest.mark.parametrize("group_pieces", [50_000, 2])
 def test_repeated_spans_equal_brute_force(spark, group_pieces):
     r = random.Random(2)
