@@ -197,6 +197,18 @@ def test_reparameterised_questions_are_found(spark):
     assert decontamination.remove_contaminated(docs(spark, texts), benchmark.limit(0)).count() == 6
 
 
+def leaked(spark, item, texts):
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    return {r["doc_id"] for r in decontamination.contaminated(docs(spark, texts), benchmark).collect()}
+
+
+def test_renamed_questions_are_found(spark):
+    item = "Tom has 5 apples. Anna has 3 apples. How many apples do they have together?"
+    texts = [item.replace("Anna", "Maria"), item.replace("Tom", "Old Mr. Berg"), "Tom sold 5 pears. Anna ate them. How good were they all?"]
+    assert leaked(spark, item, texts) == {0, 1}
+    assert leaked(spark, "Paris", ["Anna went to Rome", "He saw Paris again"]) == {1}
+
+
 def test_mixture_meets_weights_and_passes_shortages_on(spark):
     rows = [(i, "t " * 10, "en" if i % 10 else "de", f"s{i % 3}", 20) for i in range(3000)] + [(-1, None, None, None, None), (-2, "", "en", "s0", 0)]
     table = spark.createDataFrame(rows, SCHEMA)

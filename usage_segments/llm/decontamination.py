@@ -1,8 +1,9 @@
 """Benchmark decontamination that also catches re-parameterised questions.
 
 Texts become templates: numbers, names and units turn into typed
-placeholders, other words are lower-cased and stripped of punctuation. A
-document's windows of :data:`WIDTH` template words are joined with those of
+placeholders, other words are lower-cased and stripped of punctuation. Every
+capitalised word but a function word counts as a name, wherever it stands, and
+a name of several words is one placeholder. A document's windows of :data:`WIDTH` template words are joined with those of
 the benchmark by hash. Matches of one alignment of an item with a document
 must then fill the slots consistently: a value that the item repeats must be
 one value in the document too. A document is contaminated if consistent
@@ -12,7 +13,8 @@ Template windows of the benchmark are sent to the tasks in blocks of at most
 :data:`BLOCK` hashes (8 MB), so a benchmark of any size is searched whole;
 only windows that occur in the benchmark leave a task.
 
-Edge cases: null and empty texts match nothing; an item shorter than a window
+Edge cases: null and empty texts match nothing; windows of placeholders alone
+match only with equal values; an item shorter than a window
 is one window of its own length, looked for at that length; items with equal
 text are all reported; an empty benchmark leaves every document clean.
 """
@@ -39,15 +41,26 @@ UNITS = frozenset(
     "usd eur gbp dollars euros pounds cents percent degrees meters metres kilometers kilometres miles grams "
     "kilograms liters litres hours minutes seconds".split()
 )
+#: Words that are no names though a sentence may begin with them.
+FUNCTION_WORDS = frozenset(
+    "a an the this that these those there here it he she they we you i his her its their our your my what which who whom whose when where "
+    "why how is are was were be do does did can could will would shall should must has have had if then than as so and or but not no each "
+    "every all some any both either neither on at by for from to of with without after before during between into over under about while "
+    "since because let find calculate compute determine given suppose write name explain choose describe "
+    "der die das ein eine und oder wenn wie was wer wo wann warum ist sind hat haben er sie es wir im am zu von mit für auf nach welche "
+    "welcher welches wieviel le la les un une des du et ou si quel quelle quels quelles combien qui que quand où pourquoi est sont il elle "
+    "ils elles nous dans sur avec pour el los las una unos y o qué cuál cuánto cuántos cuántas cuándo dónde quién cómo es son en con para".split()
+)
+#: After these a full stop does not end a name.
+TITLES = frozenset("mr mrs ms dr prof st sr sra mme mlle".split())
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = (np.uint64(xxhash.xxh3_64_intdigest(kind)) for kind in ("number", "unit", "name"))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(dict):
-    """Template code of a word: (hash as plain word, slot kind, ends a sentence).
+    """Template code of a word: (hash as plain word, slot kind, ends a name).
 
-    Kinds: 0 plain, 1 number, 2 unit, 3 capitalised, which is a name unless it
-    begins a sentence. Codes are packed so that a batch needs one lookup a word.
+    Kinds: 0 plain, 1 number, 2 unit, 3 name. Codes are packed so that a batch needs one lookup a word.
     """
 
     def __missing__(self, word: bytes) -> int:
@@ -56,29 +69,40 @@ class Words(dict):
         bare = word.strip(EDGES)
         text = bare.decode("utf-8", "replace")
         low = text.lower()
-        kind = 1 if NUMBER.match(bare) else 2 if low in UNITS else 3 if text[:1].isupper() else 0
-        code = xxhash.xxh3_64_intdigest(low) & ~7 | kind | (4 if word[-1:] in b".!?:" else 0)
+        kind = 1 if NUMBER.match(bare) else 2 if low in UNITS else 3 if text[:1].isupper() and low not in FUNCTION_WORDS else 0
+        ends = word[-1:] in EDGES and not (word[-1:] == b"." and (len(text) == 1 or low in TITLES))
+        code = xxhash.xxh3_64_intdigest(low) & ~7 | kind | (4 if ends else 0)
         self[word] = code
         return code
 
 
-def template(words: list[bytes], codes: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every template word, and whether it is a slot."""
+def template(words: list[bytes], codes: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every template word, hash of its value if it is a slot (else 0), and its first word."""
     packed = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     kind = packed & np.uint64(3)
-    starts = np.empty(len(words), bool)
-    starts[:1] = True
-    starts[1:] = (packed[:-1] & np.uint64(4)) > 0
-    out = packed & ~np.uint64(7)
-    out[kind == 1] = NUMBER_SLOT
-    out[kind == 2] = UNIT_SLOT
-    name = (kind == 3) & ~starts
-    out[name] = NAME_SLOT
-    return out, (kind == 1) | (kind == 2) | name
-
-
-def windows(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Hash of every window of ``width`` template words."""
+    goes_on = np.zeros(len(words), bool)
+    goes_on[1:] = (kind[1:] == 3) & (kind[:-1] == 3) & ((packed[:-1] & np.uint64(4)) == 0)
+    first = np.flatnonzero(~goes_on)
+    plain = packed & ~np.uint64(7)
+    values = np.add.reduceat(plain, first) | np.uint64(1) if len(words) else plain
+    out, kind = plain[first], kind[first]
+    for number, slot in enumerate((NUMBER_SLOT, UNIT_SLOT, NAME_SLOT), 1):
+        out[kind == number] = slot
+    return out, np.where(kind > 0, values, np.uint64(0)), first
+
+
+def windows(hashes: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every window of ``width`` template words; slots alone are told apart by their values."""
+    out = _windows(hashes, width)
+    if len(out):
+        slots = np.concatenate([[0], np.cumsum(values > 0)])
+        bare = slots[width:] - slots[:-width] == width
+        if bare.any():
+            out[bare] = _windows(values, width)[bare]
+    return out
+
+
+def _windows(hashes: np.ndarray, width: int) -> np.ndarray:
     n = len(hashes) - width + 1
     if n <= 0:
         return np.empty(0, np.int64)
@@ -89,8 +113,10 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _slots(words: list[bytes], is_slot: np.ndarray, at: int, width: int) -> list[str]:
-    return [words[i].strip(EDGES).decode("utf-8", "replace") for i in range(at, at + width) if is_slot[i]]
+def _slots(words: list[bytes], values: np.ndarray, first: np.ndarray, at: int, width: int) -> list[str]:
+    ends = [*first[at + 1 : at + width + 1], len(words)]
+    filled = [b" ".join(w.strip(EDGES) for w in words[first[i] : ends[i - at]]) for i in range(at, at + width) if values[i]]
+    return [value.decode("utf-8", "replace") for value in filled]
 
 
 def _item_windows():
@@ -100,11 +126,11 @@ def _item_windows():
         out = [], [], [], [], [], []
         for item, text in zip(ids, texts):
             words = (text or "").encode("utf-8", "surrogatepass").split()
-            hashes, is_slot = template(words, codes)
-            width = min(WIDTH, len(words))
-            found = windows(hashes, width) if width else []
+            hashes, values, first = template(words, codes)
+            width = min(WIDTH, len(hashes))
+            found = windows(hashes, values, width) if width else []
             for at, h in enumerate(found):
-                for column, value in zip(out, (item, int(h), at, width, len(found), _slots(words, is_slot, at, width))):
+                for column, value in zip(out, (item, int(h), at, width, len(found), _slots(words, values, first, at, width))):
                     column.append(value)
         return out
 
@@ -120,12 +146,12 @@ def _matches(wanted: dict[int, np.ndarray]):
             words = (text or "").encode("utf-8", "surrogatepass").split()
             if not words:
                 continue
-            hashes, is_slot = template(words, codes)
+            hashes, values, first = template(words, codes)
             for width, sought in wanted.items():
-                found = windows(hashes, width)
+                found = windows(hashes, values, width)
                 near = np.minimum(np.searchsorted(sought, found), len(sought) - 1)
                 for at in np.flatnonzero(sought[near] == found).tolist():
-                    for column, value in zip(out, (doc, int(found[at]), at, _slots(words, is_slot, at, width))):
+                    for column, value in zip(out, (doc, int(found[at]), at, _slots(words, values, first, at, width))):
                         column.append(value)
         return out
 
