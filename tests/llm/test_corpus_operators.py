@@ -209,6 +209,12 @@ def test_renamed_questions_are_found(spark):
     assert leaked(spark, "Paris", ["Anna went to Rome", "He saw Paris again"]) == {1}
 
 
+def test_short_questions_are_found_behind_any_text(spark):
+    item = "What is the capital of France?"
+    texts = [f"{before} {item}" for before in ("1)", "some words -", "first,", "Geography", "it ended.")] + ["What is the size of France?"]
+    assert leaked(spark, item, texts) == {0, 1, 2, 3, 4}
+
+
 def test_mixture_meets_weights_and_passes_shortages_on(spark):
     rows = [(i, "t " * 10, "en" if i % 10 else "de", f"s{i % 3}", 20) for i in range(3000)] + [(-1, None, None, None, None), (-2, "", "en", "s0", 0)]
     table = spark.createDataFrame(rows, SCHEMA)
