@@ -215,6 +215,13 @@ def test_short_questions_are_found_behind_any_text(spark):
     assert leaked(spark, item, texts) == {0, 1, 2, 3, 4}
 
 
+def test_one_contradictory_value_leaves_other_windows(spark):
+    start, end = " ".join(words(5, 20)), " ".join(words(6, 20))
+    item = f"{start} 3 apples and 3 pears {end}"
+    texts = [item.replace("3 pears", "5 pears"), item.replace("3 apples", "4 apples").replace("3 pears", "5 pears"), start]
+    assert leaked(spark, item, texts) == {0, 1}
+
+
 def test_mixture_meets_weights_and_passes_shortages_on(spark):
     rows = [(i, "t " * 10, "en" if i % 10 else "de", f"s{i % 3}", 20) for i in range(3000)] + [(-1, None, None, None, None), (-2, "", "en", "s0", 0)]
     table = spark.createDataFrame(rows, SCHEMA)

@@ -6,7 +6,8 @@ capitalised word but a function word counts as a name, wherever it stands, and
 a name of several words is one placeholder. A document's windows of :data:`WIDTH` template words are joined with those of
 the benchmark by hash. Matches of one alignment of an item with a document
 must then fill the slots consistently: a value that the item repeats must be
-one value in the document too. A document is contaminated if consistent
+one value in the document too, the one it has in most windows. Windows with
+another value don't count, unless they keep the item's own values. A document is contaminated if consistent
 windows cover at least ``coverage`` of an item.
 
 Template windows of the benchmark are sent to the tasks in blocks of at most
@@ -22,6 +23,7 @@ text are all reported; an empty benchmark leaves every document clean.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import xxhash
@@ -158,6 +160,21 @@ def _matches(wanted: dict[int, np.ndarray]):
     return work
 
 
+def _consistent():
+    """The places of an alignment whose windows fill the slots as most others do, or as the item does."""
+
+    def work(docs, items, totals, alignments):
+        kept = []
+        for found in alignments:
+            filled = [(w["item_at"], list(zip(w["item_slots"], w["doc_slots"]))) for w in found]
+            counts = Counter(pair for _, pairs in filled for pair in set(pairs))
+            usual = dict(sorted(counts, key=lambda pair: (counts[pair], pair)))  # the last of a value stays
+            kept.append(sorted({at for at, pairs in filled if all(a == b or usual[a] == b for a, b in pairs)}))
+        return docs, items, totals, kept
+
+    return work
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:
     """``doc_id``, ``item_id`` and ``covered`` share of every item that a document holds."""
     fields = {"item_id": "bigint", "hash": "bigint", "item_at": "int", "width": "int", "n_windows": "int", "item_slots": "array<string>"}
@@ -178,15 +195,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -
     if hits is None:
         return docs.select("doc_id", F.lit(None).cast("bigint").alias("item_id"), F.lit(None).cast("double").alias("covered")).where("false")
 
-    pairs = F.arrays_zip("item_slots", "doc_slots")
     aligned = (
         hits.join(items, "hash")
         .groupBy("doc_id", "item_id", "n_windows", (F.col("doc_at") - F.col("item_at")).alias("offset"))
-        .agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled"))
+        .agg(F.collect_set(F.struct("item_at", "item_slots", "doc_slots")).alias("found"))
+        .select("doc_id", "item_id", "n_windows", "found")
     )
-    consistent = F.size(F.array_distinct("filled.item_slots")) == F.size("filled")
+    fields = {"doc_id": "bigint", "item_id": "bigint", "n_windows": "int", "places": "array<int>"}
     return (
-        aligned.where(consistent)
+        map_batches(aligned, fields, _consistent)
         .groupBy("doc_id", "item_id", "n_windows")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n"))
         .select("doc_id", "item_id", (F.col("n") / F.col("n_windows")).alias("covered"))
