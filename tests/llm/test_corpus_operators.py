@@ -180,6 +180,21 @@ def test_surrogates_keep_type_and_coreference(spark):
     assert [found[i]["text"] for i in (2, 3, 4)] == texts[2:]
 
 
+def replaced(text):
+    return surrogates._replace(KEY)(text, None)[0]
+
+
+def test_long_and_divided_secrets_and_spaced_phone_numbers_are_replaced():
+    # Made-up keys and numbers.
+    secrets = ["0a1b" * 500, "sk-" + "aB3" * 40, "sk_live_" + "x7Yz" * 6, "sk-proj-" + "q_W-e5" * 8 + "r", "415 555 2671", "030 5557713", "01 23 45 67 89"]
+    for secret in secrets:
+        out = replaced(f"It is {secret}, he said.")
+        assert len(out) == len(secret) + 16 and not any(secret[i : i + 12] in out for i in range(max(1, len(secret) - 11))), secret
+    assert len(set(replaced("0a1b" * 500)[i : i + 20] for i in range(1900))) == 1900
+    for harmless in ("sk-learn-and-other-packages", "in 2020 300 of 4000", "007 20 agents"):
+        assert replaced(harmless) == harmless
+
+
 def test_clashing_surrogates_are_told_apart(spark):
     texts = [f"host {a}.{b}.{c}.{d}" for a in range(1, 5) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)]
     found = [r["text"] for r in surrogates.pseudonymise(docs(spark, texts), KEY).collect()]

@@ -23,6 +23,7 @@ from __future__ import annotations
 import hmac
 import re
 from functools import lru_cache
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +37,10 @@ NAME = r"[^\W\d_a-zà-öø-ÿа-я][^\W\d_]+"
 ENTITY = re.compile(
     rf"""(?P<email>(?<![\w.+-])[\w.+-]{{1,64}}@[\w-]+(?:\.[\w-]+)+)
     |(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))
-    |(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{{32,128}}|[0-9A-F]{{32,128}}|(?:sk|pk|ghp|AKIA)[-_]?[0-9A-Za-z]{{16,64}})(?![0-9A-Za-z]))
+    |(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{{32,}}|[0-9A-F]{{32,}}|(?:sk|pk|ghp|AKIA)(?:[-_]?[0-9A-Za-z]{{16,}}(?![\w-])|[-_](?=[a-z_-]*[0-9A-Z])[\w-]{{16,}}|[-_]?[0-9A-Za-z]{{16,}}))(?![0-9A-Za-z]))
     |(?P<card>(?<![\d.-])\d(?:[ -]?\d){{12,18}}(?![\d-]))
-    |(?P<phone>(?<![\w+.-])(?:\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})|\(\d{{3}}\)|\d{{3}}[.-])(?:[ .-]?\d{{2,4}}){{2,4}}(?![\w-]))
+    |(?P<phone>(?<![\w+.-])(?:\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})|\(\d{{3}}\)|\d{{3}}[.-])(?:[ .-]?\d{{2,4}}){{2,4}}(?![\w-])
+        |(?<![\w+.-])(?:\d{{3}}\ \d{{3}}[ .-]\d{{4}}|0\d{{1,4}}(?=(?:\ ?\d){{6,11}}(?!\d))(?:\ \d{{2,8}}){{1,4}})(?![\w-]))
     |\b(?:(?P<title_m>{MALE})|(?P<title_f>{FEMALE}))\.?\ (?P<name>{NAME}(?:\ {NAME}){{0,2}})""",
     re.VERBOSE,
 )
@@ -78,10 +80,13 @@ def _luhn(digits: str) -> int:
 
 def surrogate(key: bytes, kind: str, shape: str, digest: bytes, attempt: int = 0) -> str:
     """Made-up data of a kind and shape, drawn from the keyed digest."""
-    stream = int.from_bytes(b"".join(hmac.digest(key, digest + bytes((attempt, i)), "sha512") for i in range(3)), "big")
+    blocks, stream = count(), 0
 
     def draw(n: int) -> int:
         nonlocal stream
+        if stream < 1 << 64:  # long entities need more than one stretch
+            numbers = (i.to_bytes(1 if i < 256 else 8, "big") for i in islice(blocks, 3))
+            stream = int.from_bytes(b"".join(hmac.digest(key, digest + bytes((attempt,)) + i, "sha512") for i in numbers), "big")
         stream, out = divmod(stream, n)
         return out
 
