@@ -195,6 +195,14 @@ def test_long_and_divided_secrets_and_spaced_phone_numbers_are_replaced():
         assert replaced(harmless) == harmless
 
 
+def test_later_and_untitled_mentions_of_names_are_replaced():
+    out = replaced("Mr Jon Berg called. Berg then left, and Dr. Berg's bag stayed.").replace(".", "").replace("'", " ").split()
+    assert out[2] == out[4] == out[9] != "Berg" and out[1] != "Jon"
+    for text in ("Prof. Dr. Quill spoke", "my name is Zed Quill", "Thomas Quill spoke", "Herr Dr. Quill", "Mrs A. Quill", "Quill met Frau Quill"):
+        assert "Quill" not in replaced(text), text
+    assert replaced("The Doctor is in. 12 Words stay.") == "The Doctor is in. 12 Words stay."
+
+
 def test_clashing_surrogates_are_told_apart(spark):
     texts = [f"host {a}.{b}.{c}.{d}" for a in range(1, 5) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)]
     found = [r["text"] for r in surrogates.pseudonymise(docs(spark, texts), KEY).collect()]

@@ -1,10 +1,12 @@
 """Personal data and secrets replaced by keyed surrogates.
 
-E-mail and IPv4 addresses, phone and card numbers, secrets and names behind a
-form of address are detected. Each is replaced by made-up data of its own type
+E-mail and IPv4 addresses, phone and card numbers, secrets and names are
+detected. Names show by a form of address, a title, an introduction ("my name
+is") or a common given name; all other mentions of their words in the same
+text are then names too. Each is replaced by made-up data of its own type
 and format: digits stand for digits, letters for letters of the same case and
-script, card numbers keep a valid check digit, names keep the gender that the
-form of address tells. A surrogate depends only on a secret key and the
+script, card numbers keep a valid check digit, names keep the gender that a
+form of address in the text tells. A surrogate depends only on a secret key and the
 entity, so an entity has one surrogate throughout the corpus, and nobody
 without the key can repeat the mapping.
 
@@ -33,6 +35,15 @@ from pyspark.sql import types as T
 from usage_segments.llm.common import map_batches, read, saved
 
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н|Господин", "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|Г-жа|Госпожа"
+TITLE = "Dr|Dra|Prof|Professor|Professorin|Professeur|Profesor|Profesora|Doctor|Doctora|Doktor|Docteur|Mx|Доктор|Профессор"
+INTRODUCTION = "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m'appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут"
+GIVEN = (
+    "Alexander|Alice|Andreas|Andrew|Anna|Anne|Antonio|Barbara|Carlos|Carmen|Catherine|Charles|Christine|Christopher|Claudia|Daniel|David|"
+    "Elena|Elizabeth|Emily|Emma|Fernando|Francisco|François|Hans|Isabel|Isabelle|Jacques|James|Javier|Jean|Jennifer|Jessica|Joseph|José|"
+    "John|Juan|Julia|Jürgen|Karen|Klaus|Laura|Linda|Lucía|Luis|Manuel|Maria|Marie|María|Martin|Mary|Matthew|Michael|Michel|Miguel|Monika|"
+    "Nathalie|Patricia|Paul|Pedro|Peter|Philippe|Pierre|Richard|Robert|Sabine|Sarah|Sophie|Stefan|Susan|Thomas|Ursula|Wolfgang|"
+    "Александр|Алексей|Анна|Дмитрий|Елена|Иван|Мария|Наталья|Ольга|Сергей|Татьяна"
+)
 NAME = r"[^\W\d_a-zà-öø-ÿа-я][^\W\d_]+"
 ENTITY = re.compile(
     rf"""(?P<email>(?<![\w.+-])[\w.+-]{{1,64}}@[\w-]+(?:\.[\w-]+)+)
@@ -41,11 +52,13 @@ ENTITY = re.compile(
     |(?P<card>(?<![\d.-])\d(?:[ -]?\d){{12,18}}(?![\d-]))
     |(?P<phone>(?<![\w+.-])(?:\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})|\(\d{{3}}\)|\d{{3}}[.-])(?:[ .-]?\d{{2,4}}){{2,4}}(?![\w-])
         |(?<![\w+.-])(?:\d{{3}}\ \d{{3}}[ .-]\d{{4}}|0\d{{1,4}}(?=(?:\ ?\d){{6,11}}(?!\d))(?:\ \d{{2,8}}){{1,4}})(?![\w-]))
-    |\b(?:(?P<title_m>{MALE})|(?P<title_f>{FEMALE}))\.?\ (?P<name>{NAME}(?:\ {NAME}){{0,2}})""",
+    |\b(?:(?:(?P<title_m>{MALE})|(?P<title_f>{FEMALE})|{TITLE}|{INTRODUCTION.replace(" ", "[ ]")})\.?\ (?:(?:{TITLE})\.?\ )*(?:[^\W\d_a-zà-öø-ÿа-я]\.\ ?)*
+        |(?=(?:{GIVEN})\b))(?P<name>{NAME}(?:\ {NAME}){{0,2}})""",
     re.VERBOSE,
 )
+WORD = re.compile(r"[^\W\d_]+")
 #: A text without any of these holds no entity, which is cheap to see.
-TRIGGER = re.compile(rf"[@0-9]|\b(?:sk|pk|ghp|AKIA)[-_]|\b(?:{MALE}|{FEMALE})\b")
+TRIGGER = re.compile(rf"[@0-9]|\b(?:sk|pk|ghp|AKIA)[-_]|\b(?:{MALE}|{FEMALE}|{TITLE}|{INTRODUCTION}|{GIVEN})\b")
 #: Syllables of made-up names by script, and endings by script and gender.
 SYLLABLES = {
     "latin": "ba be bo da de do fa fe ga ge ka ke ko la le lo ma me mo na ne no pa pe ra re ro sa se ta te to va ve".split(),
@@ -54,8 +67,10 @@ SYLLABLES = {
 ENDINGS = {
     ("latin", "m"): ["rin", "las", "mon", "ric"],
     ("latin", "f"): ["ria", "lina", "mona", "ssa"],
+    ("latin", "n"): ["ren", "lis", "mar", "sel"],
     ("cyrillic", "m"): ["рин", "лас", "мон", "рик"],
     ("cyrillic", "f"): ["рия", "лина", "мона", "сса"],
+    ("cyrillic", "n"): ["рен", "лис", "мар", "сел"],
 }
 
 
@@ -126,15 +141,32 @@ class Detector:
     def entities(self, text: str):
         """(start, end, kind, entity) of all, each word of a name by itself."""
         if not TRIGGER.search(text):
-            return
+            return []
+        found, genders = [], {}
         for m in ENTITY.finditer(text):
             if m["name"]:
-                gender = "name_m" if m["title_m"] else "name_f"
+                kind = "name_m" if m["title_m"] else "name_f" if m["title_f"] else "name_n"
                 for word in re.finditer(r"\S+", m["name"]):
                     start = m.start("name") + word.start()
-                    yield start, start + len(word[0]), gender, word[0]
+                    found.append((start, start + len(word[0]), kind, word[0]))
+                    if genders.get(word[0], "name_n") == "name_n":
+                        genders[word[0]] = kind
             else:
-                yield m.start(), m.end(), m.lastgroup, m[0]
+                found.append((m.start(), m.end(), m.lastgroup, m[0]))
+        return self._with_later_mentions(text, found, genders) if genders else found
+
+    @staticmethod
+    def _with_later_mentions(text: str, found: list, genders: dict[str, str]) -> list:
+        """Adds the names' other mentions between the entities found."""
+        out, at = [], 0
+        for start, end, kind, entity in [*found, (len(text), len(text), "", "")]:
+            for word in WORD.finditer(text, at, start):
+                if word[0] in genders:
+                    out.append((word.start(), word.end(), genders[word[0]], word[0]))
+            if kind:
+                out.append((start, end, genders[entity] if kind == "name_n" else kind, entity))
+            at = end
+        return out
 
 
 def _mentions(key: bytes):
