@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from usage_segments.llm import (
     chat,
@@ -283,3 +284,54 @@ def test_misspelt_insults_score_high():
     odds = toxicity.log_odds(model, [*plain[300:], *rude[150:], "you bllorgface of w1 w2 w3 w4", None, ""])
     assert (odds[:100] < 0).mean() > 0.95 and (odds[100:150] > 0).mean() > 0.95
     assert np.isnan(odds[-2:]).all()
+
+
+def test_ordinary_words_behind_names_stay():
+    out = replaced("Thanks to Paul Monday is free. On Monday we rest.")
+    assert out.count("Monday") == 2 and "Paul" not in out
+    out = replaced("St Martin Church stands. The Church is old.")
+    assert out.count("Church") == 2 and "Martin" not in out
+
+
+def test_a_name_has_one_surrogate_whatever_its_title(spark):
+    texts = ["Anna Berg came.", "Frau Anna Berg came.", "Herr Berg left.", "Monsieur Zed Quill", "Zed Quill, my name is Zed Quill"]
+    found = [r["text"].strip(".").replace(",", "").split() for r in surrogates.pseudonymise(docs(spark, texts), KEY).orderBy("doc_id").collect()]
+    assert found[0][:2] == found[1][1:3] and found[2][1] == found[0][1]
+    assert found[3][1:] == found[4][-2:] and not {"Anna", "Berg", "Zed", "Quill"} & {w for t in found for w in t}
+
+
+def test_all_addresses_of_a_small_format_get_different_surrogates(spark):
+    texts = [f"{a}.{b}.{c}.{d}" for a in range(1, 10) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)]
+    texts += [f"{a}{b}@c.de" for a in "abcdefghijklm" for b in "nopqrstuvwxyz0123456789"]
+    found = [r["text"] for r in surrogates.pseudonymise(docs(spark, texts), KEY).collect()]
+    assert len(set(found)) == len(texts)
+
+
+def test_permutations_are_one_to_one():
+    for sizes in ([3], [2, 5], [10, 3, 4], [7, 1, 5, 2]):
+        values = np.stack(np.meshgrid(*map(range, sizes)), -1).reshape(-1, len(sizes)).tolist()
+        assert len({tuple(surrogates.permuted(KEY, "x", v, sizes)) for v in values}) == len(values)
+
+
+def test_operators_pass_columns_of_any_name_through(spark):
+    more = {c: f"{c}?" for c in ("_again", "settled", "row", "digest", "language", "source_name", "passes", "cut", "slice", "place")}
+    table = docs(spark, ["Mr Jon Berg called from 10.20.30.44", "plain words of a text", None])
+    for name, value in more.items():
+        table = table.withColumn(name, F.lit(value))
+    for found in (surrogates.pseudonymise(table, KEY), mixture.mix(table, budget_share=3.0)):
+        rows = found.collect()
+        assert len(rows) >= 2 and all(r[name] == value for r in rows for name, value in more.items())
+
+
+def test_weight_0_leaves_a_source_out(spark):
+    rows = [(i, "t " * 10, "en" if i % 2 else "de", "s", 20) for i in range(400)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = mixture.mix(table, budget_share=0.5, weights={"language": {"en": 0.5, "de": 0}})
+    assert {r["lang"] for r in found.select("lang").distinct().collect()} == {"en"}
+    assert mixture.mix(table, weights={"language": {"en": 0, "de": 0}}).count() == 0
+
+
+def test_only_letters_make_a_language(spark):
+    field = language.fit(["aa ab ba"] * 5 + ["xx xy yx"] * 5, ["a"] * 5 + ["x"] * 5)
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs(spark, ["½ ² 5", "_ ٣", "½ ab"]), field).collect()}
+    assert found[0] == found[1] == "und" != found[2]

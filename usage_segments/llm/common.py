@@ -58,6 +58,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def stretch(length: Column, seed: int) -> Column:
+    """A stretch of ``text`` from a place that differs from text to text."""
+    length = F.greatest(length, F.lit(1)).cast("int")
+    room = F.greatest(F.length("text") - length, F.lit(0)) + 1
+    return F.substr(F.col("text"), (F.pmod(F.xxhash64(F.lit(seed), "text"), room) + 1).cast("int"), length)
+
+
 def held_out(doc_id: Column | str) -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % 5 == 0

@@ -35,7 +35,7 @@ from usage_segments.llm.common import map_batches, read, saved
 WIDTH = 8
 BLOCK = 1_000_000
 #: Words kept by a task between batches.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 EDGES = b".,;:!?\"'()[]{}*%$&#|<>"
 NUMBER = re.compile(rb"[+-]?\d[\d.,:/]*(?:st|nd|rd|th)?$")
 UNITS = frozenset(

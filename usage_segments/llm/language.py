@@ -8,9 +8,9 @@ largest share of its words.
 
 The field is trained on runs of words from labelled texts of different
 languages, spliced together so that switches can be learned. Training reads
-at most ``max_documents`` texts a language in a seeded order, and of each the
-first :data:`TRAINED_WORDS` words; prediction reads everything, in chains of
-up to :data:`CHAIN` words.
+at most ``max_documents`` texts a language in a seeded order, and of each a
+stretch of up to :data:`TRAINED` characters from any part of it; prediction
+reads everything, in chains of up to :data:`CHAIN` words.
 
 Edge cases: null texts and texts without a letter are ``und`` with score 0;
 ties go to the first language in alphabetical order; null languages teach
@@ -19,21 +19,21 @@ nothing; without any labelled text all texts are ``und``.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usage_segments.llm.common import held_out, map_batches, read
-from usage_segments.llm.subwords import Vocabulary, averages, parts, words_of
+from usage_segments.llm.common import held_out, map_batches, read, stretch
+from usage_segments.llm.subwords import Vocabulary, averages, parts, word_scores, words_of
 
 BUCKETS = 1 << 16
 CHAIN = 64
-TRAINED_WORDS = 200
+TRAINED = 1400
 RUN = 16
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
@@ -81,7 +81,7 @@ def fit(texts: list[str], languages: list[str], steps: int = 40, seed: int = 3)
     names = sorted(set(languages))
     words, runs = Vocabulary(), []
     for text, language in zip(texts, languages):
-        numbers = words.number(words_of(text)[:TRAINED_WORDS])
+        numbers = words.number(words_of(text))
         runs += [(numbers[i : i + RUN], names.index(language)) for i in range(0, len(numbers), RUN)]
     k = len(names)
     if k < 2 or not runs:
@@ -127,8 +127,7 @@ def word_distributions(field: Field, texts: list[str | None]) -> list[np.ndarray
     numbers = [words.number(words_of(text)) for text in texts]
     if not words or not k:
         return [np.zeros((len(n), k)) for n in numbers]
-    ids, owners = parts(list(words), BUCKETS)
-    scores = np.stack([averages(field.parts[:, c], ids, owners, len(words)) for c in range(k)], axis=1)
+    scores = word_scores(list(words), field.parts)
     chains = [n[i : i + CHAIN] for n in numbers for i in range(0, len(n), CHAIN)]
     lengths = np.fromiter(map(len, chains), np.int64, len(chains))
     token = np.concatenate(chains)
@@ -174,7 +173,7 @@ def train(docs: DataFrame, max_documents: int = 300) -> Field:
     per_language = Window.partitionBy("lang").orderBy(order, "doc_id")
     chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(per_language)).where(F.col("place") <= max_documents)
     chosen = F.broadcast(chosen.select("doc_id", "lang").distinct())
-    text = F.substring_index("text", " ", TRAINED_WORDS + 1).alias("text")
+    text = stretch(F.lit(TRAINED), 3).alias("text")
     rows = known.select("doc_id", "lang", text).join(chosen, ["doc_id", "lang"]).orderBy("doc_id").toPandas()
     return fit(rows["text"].tolist(), rows["lang"].tolist())
 

@@ -14,7 +14,8 @@ only that slice is sorted. Documents themselves are never shuffled by leaf.
 
 Edge cases: null domain, language or source is a branch of its own; a text
 without words has no tokens and is never selected; rows that share a
-``doc_id`` and source are ordered together and all taken or all left; an
+``doc_id`` and source are ordered together and all taken or all left; a
+weight of 0 leaves a branch out; further columns of any name pass through; an
 empty table gives an empty selection.
 """
 
@@ -48,16 +49,16 @@ def share_out(nodes: DataFrame, parent: list[str], budget: Column) -> DataFrame:
     """Split ``budget`` among siblings by ``weight``, none above its ``room``.
 
     The level of water, budget per weight, is the one at which the siblings
-    together take the whole budget; it follows from running sums over the
+    together take the whole budget (none at weight 0); it follows from running sums over the
     siblings in the order in which they fill up. Adds column ``granted``.
     """
-    fills = F.col("room") / F.col("weight")
     siblings = Window.partitionBy(*parent)
     full_before = siblings.orderBy("fills", *[c for c in LEVELS if c in nodes.columns]).rowsBetween(Window.unboundedPreceding, -1)
-    out = nodes.withColumn("fills", fills).withColumn("asked", budget)
+    out = nodes.withColumn("asked", budget).withColumn("room", F.when(F.col("weight") > 0, F.col("room")).otherwise(0.0))
+    out = out.withColumn("fills", F.coalesce(F.try_divide("room", "weight"), F.lit(0.0)))
     out = out.withColumn("used", F.coalesce(F.sum("room").over(full_before), F.lit(0.0)))
     out = out.withColumn("open", F.sum("weight").over(siblings) - F.coalesce(F.sum("weight").over(full_before), F.lit(0.0)))
-    reached = (F.col("asked") - F.col("used")) / F.col("open")
+    reached = F.try_divide(F.col("asked") - F.col("used"), F.col("open"))
     out = out.withColumn("level", F.max(F.when(reached <= F.col("fills"), reached)).over(siblings))
     granted = F.least(F.col("room"), F.coalesce(F.col("level") * F.col("weight"), F.col("room")))
     return out.withColumn("granted", F.greatest(granted, F.lit(0.0))).drop("fills", "asked", "used", "open", "level")
@@ -126,11 +127,11 @@ def mix(
     plan = saved(plan.join(cuts, list(LEVELS), "left").select(*LEVELS, "passes", "cut"), "mixture-cuts")
 
     at = F.struct(F.shiftrightunsigned(place, 48).alias("slice"), place.bitwiseAND(F.lit((1 << 48) - 1)).alias("unsigned"))
-    chosen = docs.select(*own, *(c.alias(f"_{k}") for k, c in keys.items()), at.alias("_at"), tokens.alias("n_tokens"))
+    chosen = docs.select(F.struct(*own).alias("row"), *(c.alias(f"_{k}") for k, c in keys.items()), at.alias("_at"), tokens.alias("n_tokens"))
     match = [F.col(f"_{k}") == plan[k] for k in LEVELS]
     epochs = F.col("passes") + F.coalesce(F.col("_at") <= F.col("cut"), F.lit(False)).cast("long")
     picked = chosen.where("n_tokens > 0").join(plan, match).withColumn("epochs", epochs).where("epochs > 0")
-    return picked.select(*own, F.col("_domain").alias("domain"), "n_tokens", "epochs")
+    return picked.select("row.*", F.col("_domain").alias("domain"), "n_tokens", "epochs")
 
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ NODE_SHINGLES = 2_000_000
 DEPTH = 24
 #: Buckets in which shingles are counted to tell rare ones from common ones.
 COUNTERS = 1 << 20
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(17)
 FACTORS = (_random.integers(0, 1 << 31, SKETCH, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)

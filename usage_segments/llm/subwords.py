@@ -52,6 +52,21 @@ def parts(words: list[bytes], buckets: int, sizes: tuple[int, ...] = (2, 3, 4, 5
     return ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(buckets)).astype(np.int64), np.concatenate(owners)
 
 
+#: Words whose parts are held at a time.
+WORDS = 1 << 14
+
+
+def word_scores(words: list[bytes], weights: np.ndarray, sizes: tuple[int, ...] = (2, 3, 4, 5)) -> np.ndarray:
+    """Mean of ``weights`` (one row per bucket) over the parts of each word, a block of words at a time."""
+    out = np.empty((len(words), weights.shape[1]))
+    for at in range(0, len(words), WORDS):
+        block = words[at : at + WORDS]
+        ids, owners = parts(block, len(weights), sizes)
+        for column, values in enumerate(weights.T):
+            out[at : at + WORDS, column] = averages(values, ids, owners, len(block))
+    return out
+
+
 def averages(values: np.ndarray, ids: np.ndarray, owners: np.ndarray, n_words: int) -> np.ndarray:
     """Mean of ``values`` (one per bucket) over the parts of each word."""
     counts = np.bincount(owners, minlength=n_words)
