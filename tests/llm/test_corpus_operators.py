@@ -335,3 +335,45 @@ def test_only_letters_make_a_language(spark):
     field = language.fit(["aa ab ba"] * 5 + ["xx xy yx"] * 5, ["a"] * 5 + ["x"] * 5)
     found = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs(spark, ["½ ² 5", "_ ٣", "½ ab"]), field).collect()}
     assert found[0] == found[1] == "und" != found[2]
+
+
+INSULTS = ["idiot", "stupid", "trash", "loser"]
+
+
+def labelled(n=500, share=0.3, seed=6):
+    """Texts of made-up words, some with insults; and 1 for those."""
+    r = random.Random(seed)
+    out = []
+    for i in range(n):
+        own = made_up_language(seed * 10_000 + i, ["ba", "lo", "mi", "ku", "ren"], r.randrange(20, 150)).split()
+        toxic = r.random() < share
+        for _ in range(r.randrange(1, 4) if toxic else 0):
+            own.insert(r.randrange(len(own)), r.choice(INSULTS))
+        out.append((" ".join(own), int(toxic)))
+    return out
+
+
+def test_short_misspelt_insults_are_caught_by_training():
+    rows = labelled()
+    plain = made_up_language(1, ["ba", "lo", "mi", "ku", "ren"], 60)
+    misspelt = [f"{plain} {word} {plain}" for word in ("id1ot", "idi0t", "st0pid", "tr4sh", "los3r")]  # each keeps n-grams that harmless words lack
+    model = toxicity.fit(*zip(*rows))
+    assert (toxicity.log_odds(model, misspelt) > 0).all() and toxicity.log_odds(model, [plain])[0] < 0
+    held = labelled(200, seed=8)
+    assert np.mean((toxicity.log_odds(model, [t for t, _ in held]) > 0) == [y == 1 for _, y in held]) > 0.97
+    untrained = toxicity.fit(*zip(*rows), epochs=0)
+    assert np.mean((toxicity.log_odds(untrained, [t for t, y in held if y]) > 0)) < 0.5
+
+
+def test_scores_follow_neither_row_order_nor_the_sample(spark):
+    rows = labelled(400, 0.2)
+    table = docs(spark, [t for t, _ in rows] + [None, ""])
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(rows)], "doc_id bigint, toxic int")
+    scores = []
+    for order in (1, 2):
+        shuffled = table.orderBy(F.xxhash64(F.lit(order), "doc_id"))
+        model = toxicity.train(shuffled, labels.orderBy(F.xxhash64(F.lit(order), "doc_id")), max_documents=60)
+        scores.append({r["doc_id"]: r["score"] for r in toxicity.score(table, model).collect()})
+    assert scores[0] == scores[1]
+    # As many toxic as harmless texts are trained on; texts without words still get the share of all.
+    assert scores[0][400] == scores[0][401] == pytest.approx(0.2, abs=0.05)
