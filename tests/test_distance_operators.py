@@ -181,3 +181,18 @@ def test_several_neighbour_counts_share_one_search(spark):
         expected = pd.DataFrame({"subscriberid": keys, "a": x[:, 0], "b": x[:, 1], "c": x[:, 2], "exp": brute.dbscan(list(keys), x, 0.5, ms)})
         merged = got.merge(expected.drop_duplicates(), on=["subscriberid", "a", "b", "c"])
         assert len(merged) == len(x) and (merged[f"cluster_{ms}"] == merged.exp).all()
+
+
+def test_dbscan_with_a_hot_spot_beside_sparse_points_matches_brute_force(spark, monkeypatch):
+    """Boxes of every size are opened: hundreds of points in one cell, some just within reach of others."""
+    monkeypatch.setattr("usage_segments.operators.density.OPENED", 8)
+    rng = np.random.default_rng(9)
+    hot = rng.normal(scale=0.02, size=(400, 2))
+    ring = np.linspace(0, 2 * np.pi, 40, endpoint=False)
+    around = np.vstack([np.column_stack([np.cos(ring), np.sin(ring)]) * r for r in (0.45, 0.5, 0.53, 0.9)])
+    x = np.round(np.vstack([hot, around, rng.uniform(-3, 3, (60, 2))]), 4)
+    keys = np.arange(len(x))
+    settings = (4, 12, 60)
+    got = dbscan_settings(_frame(spark, keys, x), ["a", "b"], 0.5, settings).orderBy("subscriberid").toPandas()
+    for ms in settings:
+        assert got[f"cluster_{ms}"].tolist() == brute.dbscan(list(keys), x, 0.5, ms).tolist()
