@@ -73,6 +73,8 @@ CALENDAR = frozenset(
 ORDINARY = re.compile(
     rf"\b(?:[Tt]he|[Aa]n?|[Tt]his|[Oo]n|[Ii]n|[Aa]t|[Dd](?:er|ie|as|en|em|es)|[Ee]ine?[mnrs]?|[Ii]m|[Aa]m|[Ll][ea]s?|[Uu]ne?|[Ee]l|[Ll]os|[Uu]na?)\ ({NAME})"
 )
+#: What a name shows by; a text without it needs no search for names.
+NAMED = re.compile(rf"\b(?:{MALE}|{FEMALE}|{TITLE}|{INTRODUCTION}|{GIVEN})\b")
 #: Syllables of made-up names by script, and endings by script and gender.
 SYLLABLES = {
     "latin": "ba be bo da de do fa fe ga ge ka ke ko la le lo ma me mo na ne no pa pe ra re ro sa se ta te to va ve".split(),
@@ -194,7 +196,7 @@ def _mentions(key: bytes):
     def work(ids, texts):
         out = [], [], [], []
         for doc, text in zip(ids, texts):
-            for name, gender in entities(text or "")[1].items():
+            for name, gender in entities(text)[1].items() if text and NAMED.search(text) else ():
                 for column, value in zip(out, (doc, name_digest(key, name), script_of(name), gender)):
                     column.append(value)
         return out
