@@ -2,8 +2,13 @@
 
 Each stage takes the documents that its predecessor kept and returns those it
 keeps, with their columns; the last also says how often to read each. Stages
-are written as Parquet between one another, so a failed run resumes at the
-stage that failed and a lost executor costs a re-read.
+are written as Parquet between one another, so a lost executor costs a re-read
+of the last stage and not the whole run. A run that fails starts afresh.
+
+Edge cases: a null or empty text, which no language claims, goes in the first
+stage; documents that share a ``doc_id`` go together there; nulls in other
+columns and further columns of any name pass through; an empty table gives an
+empty selection.
 """
 
 from __future__ import annotations
