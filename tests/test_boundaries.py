@@ -27,7 +27,7 @@ def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     values = np.concatenate([rng.exponential(10, 5000), np.zeros(3000), rng.integers(0, 5, 2000)])
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(7)
-    got = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75, 0.99], accuracy=200)
+    got = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75, 0.99])
     for p in (0.25, 0.5, 0.75, 0.99):
         assert got[("x", p)] == pytest.approx(np.quantile(values, p), rel=1e-12)
 

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from usage_segments.functions import stats
+from usage_segments.operators import ranking
 
 
-@pytest.mark.parametrize("few", [100_000, 200])
-def test_percentiles_equal_numpy(spark, monkeypatch, few):
-    monkeypatch.setattr(stats, "FEW", few)
+@pytest.mark.parametrize("digits", [1 << 14, 4])
+def test_percentiles_equal_numpy(spark, monkeypatch, digits):
+    monkeypatch.setattr(stats, "DIGITS", digits)
     rows = spark.range(20_000)
     table = rows.select(
         F.when(F.col("id") % 100 < 97, 0.0).otherwise(F.col("id") * 1.5).alias("mostly_zero"),
@@ -24,6 +25,24 @@ def test_percentiles_equal_numpy(spark, monkeypatch, few):
     assert all(found["empty", p] is None for p in probs)
 
 
+def test_percentiles_of_odd_values_equal_numpy(spark):
+    """Both signs, both zeros, neighbouring doubles, the smallest and the largest ones."""
+    near = [1.0, np.nextafter(1.0, 2), np.nextafter(np.nextafter(1.0, 2), 2)]
+    values = [-1e300, -7.5, -7.5, -5e-324, -0.0, 0.0, 5e-324, 1e-310, *near * 3, 1e300]
+    table = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "x double").repartition(3)
+    probs = [i / (len(values) - 1) for i in range(len(values))]
+    found = stats.exact_quantiles(table, ["x"], probs)
+    assert [found["x", p] for p in probs] == pytest.approx(np.quantile(values, probs).tolist(), rel=1e-15, abs=0)
+
+
+def test_sorted_values_of_a_curve_that_is_mostly_zero(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "RUN", 50)
+    table = spark.range(3000).select(F.when(F.col("id") % 10 > 0, 0.0).otherwise(F.col("id") % 70 * 0.5).alias("v")).repartition(6)
+    got = ranking.sorted_values(table, "v").orderBy("pos").toPandas()
+    assert got.pos.tolist() == list(range(3000))
+    assert got.v.tolist() == sorted(table.toPandas().v)
+
+
 def test_key_filter_reaches_the_usage_scan(spark, small_dir):
     from usage_segments.plans.integrate import load_serving
 
