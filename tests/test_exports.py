@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import Row
 
-from usage_segments.plans import exports, integrate, models, segments
+from usage_segments.plans import exports, integrate, models, segments, uploads
 from usage_segments.plans.current import current_golden, refreshed_labels, upsell_targets_of
 from usage_segments.plans.uploads import SET_ASIDE, take_in_usage
 from usage_segments.sources import sinks, tables
@@ -164,6 +164,26 @@ def test_uploads_update_the_table_and_set_lines_aside(spark, tmp_path):
     assert current("first") == current("second") == updated
 
 
+def test_uploads_at_the_same_time_keep_each_others_rows(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "out")
+    for key in (1, 2, 3):
+        write_csv(usage(spark, {"subscriberid": key}), str(tmp_path / f"upload{key}"))
+    take_in_usage(spark, str(tmp_path / "upload1"), root)
+    others = [str(tmp_path / "upload3")]
+
+    def write_after_another_upload(df, path):
+        """The other upload begins and ends while this one is under way."""
+        if others:
+            take_in_usage(spark, others.pop(), root)
+        write_csv(df, path)
+
+    monkeypatch.setattr(uploads, "write_csv", write_after_another_upload)
+    got = take_in_usage(spark, str(tmp_path / "upload2"), root)
+    assert found(got.select("subscriberid")) == [(1,), (2,), (3,)]
+    newest = read_csv(spark, sinks.latest_version(spark, root, uploads.CURRENT), tables.USAGE_SCHEMA)
+    assert found(newest.select("subscriberid")) == [(1,), (2,), (3,)]
+
+
 def test_a_new_snapshot_replaces_the_earlier_one(spark, tmp_path):
     root = str(tmp_path)
     with pytest.raises(FileNotFoundError):

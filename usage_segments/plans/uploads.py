@@ -24,6 +24,10 @@ def take_in_usage(spark: SparkSession, uploads: str | list[str], root: str) -> D
     changes nothing. It is published as headed CSV. Lines that don't fit the
     column types, or name no subscriber or time, go to ``unreadable_usage``
     beside it. Returns the table.
+
+    Uploads may run at the same time: one that finds a table published since it
+    began merges it with its own and publishes again, so neither loses rows. If it
+    fails before that, take its files in again.
     """
     lines = cut(read_csv(spark, uploads, USAGE_SCHEMA))
     fits = F.col(UNREADABLE).isNull() & F.col(KEY).isNotNull() & F.col("extracted_at").isNotNull()
@@ -31,9 +35,17 @@ def take_in_usage(spark: SparkSession, uploads: str | list[str], root: str) -> D
     sinks.publish(lines.where(~fits).select(text.alias("line")), root, SET_ASIDE)
 
     rows = nan_to_null(lines.where(fits).drop(UNREADABLE))
-    earlier = sinks.latest_version(spark, root, CURRENT)
-    if earlier:
-        rows = rows.unionByName(read_csv(spark, earlier, USAGE_SCHEMA).drop(UNREADABLE))
-    path = sinks.new_path(root, CURRENT)
-    write_csv(latest_rows(rows, ("extracted_at",)), path)
-    return read_csv(spark, path, USAGE_SCHEMA).drop(UNREADABLE)
+    known = sinks.versions(spark, root, CURRENT)
+    unmerged = known[-1:]
+    while True:
+        for version in unmerged:
+            rows = rows.unionByName(read_csv(spark, version, USAGE_SCHEMA).drop(UNREADABLE))
+        path = sinks.new_path(root, CURRENT)
+        write_csv(latest_rows(rows, ("extracted_at",)), path)
+        rows = read_csv(spark, path, USAGE_SCHEMA).drop(UNREADABLE)
+        # Whichever of several uploads ends last finds the others' tables here.
+        complete = sinks.versions(spark, root, CURRENT)
+        unmerged = [v for v in complete if v not in known and not v.endswith(path.rsplit("/", 1)[-1])]
+        if not unmerged:
+            return rows
+        known = complete
