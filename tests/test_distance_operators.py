@@ -165,6 +165,28 @@ def test_knn_returns_exactly_k_units(spark):
     assert [(r.dist, r.take) for r in got] == [(0.0, 3), (1.0, 1), (2.0, 1)]
 
 
+def test_knn_across_regions_matches_brute_force(spark, monkeypatch):
+    """Many small regions: neighbours lie across borders, and a hot spot holds more rows than k."""
+    monkeypatch.setattr("usage_segments.operators.knn.REGION", 40)
+    _, x = _blobs(21, n=500)
+    x = np.vstack([x, np.repeat(x[:1], 60, axis=0), [[90.0, 0.0, 0.0]]])
+    rng = np.random.default_rng(2)
+    names, units = rng.permutation(len(x)), rng.integers(1, 4, len(x))
+    data = spark.createDataFrame(pd.DataFrame({"x0": x[:, 0], "x1": x[:, 1], "x2": x[:, 2], "name": names, "w": units}))
+    asked = np.vstack([x[::3], rng.uniform(-8, 8, (50, 3))])
+    query = spark.createDataFrame(pd.DataFrame({"qid": np.arange(len(asked)), "a": asked[:, 0], "b": asked[:, 1], "c": asked[:, 2]}))
+    near = knn.k_nearest(query, data, ["a", "b", "c"], ["x0", "x1", "x2"], 7, "qid", order=["name"], weight="w")
+    got = near.orderBy("qid", "dist", "name").toPandas().groupby("qid")
+    assert len(got) == len(asked)
+    for i, rows in got:
+        distance = np.sqrt(((x - asked[i]) ** 2).sum(axis=1))
+        order = np.lexsort((names, distance))
+        before = np.cumsum(units[order]) - units[order]
+        order, take = order[before < 7], np.minimum(units[order], 7 - before)[before < 7]
+        assert rows["name"].tolist() == names[order].tolist() and rows["take"].tolist() == take.tolist()
+        assert np.allclose(rows["dist"], distance[order])
+
+
 def test_components_settle_over_many_small_trees(spark):
     rng = np.random.default_rng(4)
     chain = [(int(a), int(b)) for a, b in zip(*(lambda p: (p[:-1], p[1:]))(rng.permutation(200)))]
