@@ -218,3 +218,13 @@ def test_dbscan_with_a_hot_spot_beside_sparse_points_matches_brute_force(spark,
     got = dbscan_settings(_frame(spark, keys, x), ["a", "b"], 0.5, settings).orderBy("subscriberid").toPandas()
     for ms in settings:
         assert got[f"cluster_{ms}"].tolist() == brute.dbscan(list(keys), x, 0.5, ms).tolist()
+
+
+def test_knee_is_that_of_the_exact_curve_across_regions(spark, monkeypatch):
+    monkeypatch.setattr("usage_segments.operators.knn.REGION", 60)
+    keys, x = _blobs(31, n=250)
+    curve = np.sort(brute.kth_distance(x, 5))
+    gradient = np.gradient(curve)
+    knees = [curve[np.argmax(gradient > np.quantile(gradient, q))] for q in (0.9, 0.95)]
+    found = density.knee_eps(density.k_distance_curve_of(_frame(spark, keys, x), ["a", "b", "c"]))
+    assert found == pytest.approx((knees[0], min(max(knees[1], 0.3), 2.0)))
