@@ -228,3 +228,11 @@ def test_knee_is_that_of_the_exact_curve_across_regions(spark, monkeypatch):
     knees = [curve[np.argmax(gradient > np.quantile(gradient, q))] for q in (0.9, 0.95)]
     found = density.knee_eps(density.k_distance_curve_of(_frame(spark, keys, x), ["a", "b", "c"]))
     assert found == pytest.approx((knees[0], min(max(knees[1], 0.3), 2.0)))
+
+
+def test_vote_among_many_voters_at_one_place_goes_by_smallest_key(spark):
+    crowd = spark.range(10, 5000).select(F.col("id").alias("subscriberid"), F.lit(1).alias("label"), F.lit(0.0).alias("x"))
+    first = spark.range(0, 3).select(F.col("id").alias("subscriberid"), F.lit(2).alias("label"), F.lit(0.0).alias("x"))
+    points = spark.createDataFrame([(1, 0.0), (2, 7.0)], "subscriberid long, x double")
+    got = density.vote(points, ["x"], crowd.unionByName(first), ["x"]).collect()
+    assert [r["cluster"] for r in got] == [2, 2]
