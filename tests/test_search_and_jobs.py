@@ -5,6 +5,9 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from usage_segments.functions import encoder as encoders
 from usage_segments.functions.encoder import BatchEncoder, hashing_encode
 from usage_segments.operators.topk import top_k
 from usage_segments.plans import jobs, reports, search
@@ -18,6 +21,23 @@ def test_hashing_encoder_unit_length_and_lexical():
     assert float(v[0] @ v[2]) == 1.0
 
 
+def test_encoder_hashes_shared_words_once(monkeypatch):
+    hashed, xxh64 = [], encoders.xxhash.xxh64_intdigest
+    monkeypatch.setattr(encoders.xxhash, "xxh64_intdigest", lambda b: hashed.append(b) or xxh64(b))
+    v = hashing_encode(["voice calls", "Voice calls, voice", ""])
+    assert sorted(hashed) == [b"calls", b"calls voice", b"voice", b"voice calls"]
+    assert (v[0] == hashing_encode(["voice calls"])[0]).all() and not v[2].any()
+
+
+def test_vectors_of_a_batch_have_unit_length_to_the_digit(spark):
+    texts = spark.createDataFrame([("voice calls, voice",), ("",), (None,), ("7 MB data",)], "text string")
+    model = BatchEncoder("counts", lambda batch: np.array([[len(t), t.count("a"), 0.1 * len(t)] for t in batch]))
+    plain = F.array(F.length("t"), F.length("t") - F.length(F.replace("t", F.lit("a"))), F.length("t") * 0.1).cast("array<float>")
+    wanted = encoders.with_l2_normalized(texts.withColumn("t", F.coalesce("text", F.lit(""))).withColumn("v", plain), "v", "vector")
+    got = model.with_vector(texts, "text", "vector")
+    assert sorted(got.collect(), key=str) == sorted(wanted.select("text", "vector").collect(), key=str)
+
+
 def test_top_k_equals_brute_force_in_any_blocks(spark):
     rng = np.random.default_rng(3)
     at = dt.datetime(2026, 1, 1)
