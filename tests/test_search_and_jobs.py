@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from usage_segments.functions import encoder as encoders
 from usage_segments.functions.encoder import BatchEncoder, hashing_encode
+from usage_segments.operators import partitioning
 from usage_segments.operators.topk import top_k
 from usage_segments.plans import jobs, reports, search
 from usage_segments.streaming import golden_stream
@@ -38,6 +39,13 @@ def test_vectors_of_a_batch_have_unit_length_to_the_digit(spark):
     assert sorted(got.collect(), key=str) == sorted(wanted.select("text", "vector").collect(), key=str)
 
 
+def test_refresh_plan_deals_rows_out_by_their_number(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 100)
+    plan = search.embedding_refresh_plan(spark, small_dir)
+    largest = plan.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 200 < plan.count() / 8
+
+
 def test_top_k_equals_brute_force_in_any_blocks(spark):
     rng = np.random.default_rng(3)
     at = dt.datetime(2026, 1, 1)

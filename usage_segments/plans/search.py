@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from usage_segments.functions.encoder import BatchEncoder, encoder_id, with_l2_normalized, with_vector
 from usage_segments.operators.lineage import cut
+from usage_segments.operators.partitioning import by_key
 from usage_segments.operators.topk import top_k
 from usage_segments.plans import integrate
 from usage_segments.plans.integrate import KEY
@@ -69,7 +70,8 @@ def hits_with_usage(hits: DataFrame, figures: DataFrame, with_rank: bool = False
 def refresh_plan_of(descriptions: DataFrame, stored: DataFrame, usage_keys: DataFrame, current: str) -> DataFrame:
     """'reuse' / 'embed' per distinct current (key, text hash); 'delete' per
     distinct stored (key, text hash) whose subscriber is gone."""
-    current_texts = descriptions.select(KEY, "text_hash").distinct()
+    rows = usage_keys.count()
+    current_texts = by_key(descriptions.select(KEY, "text_hash"), rows, KEY, "text_hash").distinct()
     valid = (
         stored.where(
             (F.col("encoder") == current) & F.col("vector").isNotNull() & (F.size("vector") == VECTOR_DIM)
@@ -84,7 +86,7 @@ def refresh_plan_of(descriptions: DataFrame, stored: DataFrame, usage_keys: Data
     gone = (
         stored.select(KEY, "text_hash")
         .distinct()
-        .join(usage_keys.select(KEY).distinct(), KEY, "left_anti")
+        .join(by_key(usage_keys.select(KEY), rows, KEY), KEY, "left_anti")
         .select(KEY, "text_hash", F.lit("delete").alias("action"))
     )
     return keep_or_embed.unionByName(gone)
