@@ -68,6 +68,15 @@ def test_stream_builds_the_golden_table(spark, small_dir, tmp_path):
     oracle.compare(got, "golden_table", small_dir, digits=7)
 
 
+def test_stream_reads_the_static_export_once_for_many_small_files(spark, small_dir, tmp_path):
+    exports, root = tmp_path / "exports", tmp_path / "tables"
+    for name, files in (("subscriber_usage", 5), ("intl_usage", 1)):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(files).write.parquet(f"{exports}/{name}.parquet")
+    got = golden_stream.golden_table_stream(spark, str(exports), root=str(root), run="r1")
+    oracle.compare(got, "golden_table", small_dir, digits=7)
+    assert [f.name for f in (root / "golden_stream/r1/checkpoint/commits").glob("[0-9]*")] == ["0"]
+
+
 def test_stream_resumes_without_repeats(spark, small_dir, tmp_path):
     first = golden_stream.golden_table_stream(spark, small_dir, root=str(tmp_path), run="r1").count()
     again = golden_stream.golden_table_stream(spark, small_dir, root=str(tmp_path), run="r1").count()

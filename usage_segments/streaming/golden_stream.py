@@ -3,7 +3,9 @@
 Usage export files are read as a stream (declared schema, oldest file
 first), each micro-batch is left-joined to the static international export
 (a stream-static join: the static side is re-read per batch, the stream is
-never buffered), and the joined rows are appended to the golden table by
+never buffered; a batch therefore takes in at least as many bytes as the static
+side has, so that all re-reading together stays below the size of the stream),
+and the joined rows are appended to the golden table by
 Spark's file sink.  The sink and the checkpoint together make the append
 exactly-once: after a stop, restarting with the same checkpoint folder
 resumes from the first unprocessed file without losing or repeating rows.
@@ -20,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from usage_segments.plans.integrate import golden_rows
 from usage_segments.sources import sinks, tables
 
+#: Bytes of usage exports that a batch takes in, at least.
+BATCH_BYTES = 256 << 20
+
 
 def start_golden_stream(
     spark: SparkSession,
@@ -27,13 +32,13 @@ def start_golden_stream(
     intl: DataFrame,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BATCH_BYTES,
     available_now: bool = True,
 ):
     """Start the streaming query and return it (``StreamingQuery``)."""
     usage = tables.nan_to_null(
         spark.readStream.schema(tables.USAGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("latestFirst", False)
         .parquet(usage_path)
     )
@@ -53,6 +58,7 @@ def golden_table_stream(spark: SparkSession, tables_dir: str, root: str | None =
     intl = tables.read_intl(spark, tables_dir)
     # A glob that fits this one name: the source then watches the exports' folder.
     usage_files = f"{tables_dir.rstrip('/')}/subscriber_usage.parque[t]"
-    query = start_golden_stream(spark, usage_files, intl, f"{base}/table", f"{base}/checkpoint")
+    batch = max(BATCH_BYTES, sinks.stored_bytes(spark, tables.table_path(tables_dir, "intl_usage")))
+    query = start_golden_stream(spark, usage_files, intl, f"{base}/table", f"{base}/checkpoint", batch)
     query.awaitTermination()
     return spark.read.schema(golden_rows(tables.read_usage(spark, tables_dir), intl).schema).parquet(f"{base}/table")
