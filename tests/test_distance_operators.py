@@ -187,6 +187,21 @@ def test_knn_across_regions_matches_brute_force(spark, monkeypatch):
         assert np.allclose(rows["dist"], distance[order])
 
 
+def test_search_keeps_ties_and_bounds_far_from_the_middle():
+    """Many equal distances, on a grid that lies far from a second one."""
+    grid = np.stack(np.meshgrid(*[np.arange(12.0)] * 2), axis=-1).reshape(-1, 2)
+    y = np.vstack([grid, grid * 0.001 + 1e5])
+    bound = np.where(np.arange(len(y)) % 3, np.inf, 1.0)
+    got = {}
+    for a, b, near in knn.search(y, bound, y, 7):
+        for i, j, d in zip(a, b, near):
+            got.setdefault(int(i), []).append((d, j))
+    for i, point in enumerate(y):
+        distance = np.sqrt(((y - point) ** 2).sum(axis=1))
+        order = np.lexsort((np.arange(len(y)), distance))[:7]
+        assert [j for _, j in got[i]] == [j for j in order if distance[j] <= bound[i]]
+
+
 def test_components_settle_over_many_small_trees(spark):
     rng = np.random.default_rng(4)
     chain = [(int(a), int(b)) for a, b in zip(*(lambda p: (p[:-1], p[1:]))(rng.permutation(200)))]
