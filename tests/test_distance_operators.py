@@ -187,6 +187,18 @@ def test_knn_across_regions_matches_brute_force(spark, monkeypatch):
         assert np.allclose(rows["dist"], distance[order])
 
 
+def test_kmeans_round_over_blocks_assigns_as_the_query_does(spark):
+    """Points halfway between centres, an empty cluster, and the farthest point of each."""
+    x = np.array([[0.0, 0.0], [1.0, 0.0], [2.0, 0.0], [2.0, 5.0], [2.0, 0.0]])
+    centres, before = [[0.0, 0.0], [2.0, 0.0], [90.0, 0.0]], [[2.0, 0.0], [0.0, 0.0], [90.0, 0.0]]
+    df = _frame(spark, np.arange(5), x).repartition(3)
+    rows = kmeans._lloyd_pass(kmeans._blocks(df, ["a", "b"]), centres, before)
+    assert [(r["label"], r["n"], r["mean"], r["changed"]) for r in rows] == [(0, 2, [0.5, 0.0], 1), (1, 3, [2.0, 5 / 3], 3)]
+    assert [r["far"] for r in rows] == [[1.0, 0.0], [2.0, 5.0]]
+    labels = kmeans.assign(df, ["a", "b"], centres).groupBy("cluster").count().collect()
+    assert {r["cluster"]: r["count"] for r in labels} == {0: 2, 1: 3}
+
+
 def test_search_keeps_ties_and_bounds_far_from_the_middle():
     """Many equal distances, on a grid that lies far from a second one."""
     grid = np.stack(np.meshgrid(*[np.arange(12.0)] * 2), axis=-1).reshape(-1, 2)
