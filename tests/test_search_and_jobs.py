@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from usage_segments.functions import encoder as encoders
 from usage_segments.functions.encoder import BatchEncoder, hashing_encode
-from usage_segments.operators import partitioning
+from usage_segments.operators import lineage, partitioning
 from usage_segments.operators.topk import top_k
 from usage_segments.plans import jobs, reports, search
 from usage_segments.streaming import golden_stream
@@ -81,6 +81,20 @@ def test_top_k_reads_vectors_where_they_lie(spark, small_dir):
     assert "MapInArrow" in plan and not any(word in plan for word in ("CoGroup", "Join", "Repartition"))
 
 
+def test_refresh_deals_texts_out_by_their_number(spark, small_dir, tmp_path, monkeypatch):
+    largest = []
+
+    def cut(rows):
+        if "description" in rows.columns:
+            largest.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return lineage.cut(rows)
+
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 100)
+    monkeypatch.setattr(search, "cut", cut)
+    refreshed = search.embedding_refresh(spark, small_dir, root=str(tmp_path), chunks=1)
+    assert largest and largest[0] < 200 < refreshed.count() / 8
+
+
 def test_stream_builds_the_golden_table(spark, small_dir, tmp_path):
     got = golden_stream.golden_table_stream(spark, small_dir, root=str(tmp_path))
     oracle.compare(got, "golden_table", small_dir, digits=7)

@@ -30,6 +30,9 @@ CURRENT_STORED_ENCODER = "enc384-b"
 VECTOR_DIM = 384
 DEFAULT_K = 10
 
+#: A vector takes the room of about so many rows of short columns.
+VECTOR_ROWS = 8
+
 #: The published vector table, and vectors embedded since its last version.
 VECTORS = "subscriber_vectors"
 NEW_VECTORS = "new_subscriber_vectors"
@@ -151,19 +154,21 @@ def embedding_refresh(
     """
     current = encoder_id(encoder)
     root = root or sinks.output_root(spark)
-    desc = describe_subscribers_of(description_rows(spark, tables_dir)).dropDuplicates([KEY, "text_hash"])
+    desc = describe_subscribers_of(description_rows(spark, tables_dir))
+    usage = tables.read_usage(spark, tables_dir)
     stored = tables.read_vectors(spark, tables_dir)
     for path in _earlier_vectors(spark, root):
         stored = stored.unionByName(spark.read.schema(stored.schema).parquet(path))
-    plan = cut(refresh_plan_of(desc, stored, tables.read_usage(spark, tables_dir), current))
+    plan = cut(refresh_plan_of(desc, stored, usage, current))
 
-    missing = plan.where(F.col("action") == "embed").join(desc, [KEY, "text_hash"])
+    # Texts and vectors are long, so they are dealt out before anything sorts them.
+    same, rows = [KEY, "text_hash"], usage.count()
+    texts = by_key(desc, rows, *same).dropDuplicates(same)
+    missing = by_key(plan.where(F.col("action") == "embed").select(same), rows, *same).join(texts, same)
     missing = cut(missing.select(KEY, "text_hash", "description", F.pmod(F.xxhash64(KEY), F.lit(chunks)).alias("chunk")))
-    refreshed = (
-        stored.where((F.col("encoder") == current) & (F.size("vector") == VECTOR_DIM))
-        .join(plan.where(F.col("action") == "reuse").select(KEY, "text_hash"), [KEY, "text_hash"], "left_semi")
-        .select(stored.columns)
-    )
+    valid = stored.where((F.col("encoder") == current) & (F.size("vector") == VECTOR_DIM))
+    reused = by_key(plan.where(F.col("action") == "reuse").select(same), VECTOR_ROWS * rows, *same)
+    refreshed = by_key(valid, VECTOR_ROWS * rows, *same).join(reused, same, "left_semi").select(stored.columns)
     for (chunk,) in missing.select("chunk").distinct().orderBy("chunk").collect():
         part = with_vector(missing.where(F.col("chunk") == chunk), "description", "vector", encoder).select(
             KEY, "text_hash", F.lit(current).alias("encoder"), "vector", F.lit(dt.datetime.now()).alias("embedded_at")
